@@ -143,3 +143,206 @@ def latest_finished_run(spark: SparkSession, tables_dir: str) -> int:
     if row is None:
         raise ValueError("no finished run")
     return int(row["run_id"])
+
+
+# DuckDB statements over views named after the tables, stating what the jobs above return.
+# Tests run them and compare with the Spark results.
+
+EVALUATION_ROWS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT run_id, id, community, created_utc, ups, prediction,
+         prediction_alpha_0p10, prediction_alpha_0p50, prediction_alpha_0p90
+  FROM run_predictions WHERE prediction IS NOT NULL
+)
+SELECT *, CAST(ups AS DOUBLE) - prediction AS error FROM ev
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}),
+m AS (SELECT *, avg(CAST(ups AS DOUBLE)) OVER (PARTITION BY run_id) AS mu FROM e)
+SELECT run_id, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae,
+       median(abs(error)) AS median_ae,
+       CASE WHEN sum((ups - mu) * (ups - mu)) = 0
+            THEN CASE WHEN sum(error * error) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum(error * error) / sum((ups - mu) * (ups - mu)) END AS r2
+FROM m GROUP BY run_id
+"""
+
+HOLDOUT_METRICS_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL})
+SELECT run_id, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae, count(*) AS test_count
+FROM e GROUP BY run_id
+"""
+
+ERROR_BY_COMMUNITY_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}),
+g AS (SELECT run_id, community, count(*) AS count, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae
+      FROM e WHERE community IS NOT NULL GROUP BY run_id, community)
+SELECT *, CAST(row_number() OVER (PARTITION BY run_id ORDER BY rmse, community) AS INTEGER) AS rank_rmse FROM g
+"""
+
+ERROR_BY_MONTH_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL})
+SELECT run_id, strftime(make_timestamp(created_utc * 1000000), '%Y-%m') AS month, count(*) AS count,
+       sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae
+FROM e WHERE created_utc IS NOT NULL AND abs(created_utc) <= 9223372036
+GROUP BY ALL
+"""
+
+MAE_RANKING_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}),
+g AS (SELECT run_id, community, avg(abs(error)) AS mae FROM e WHERE community IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY run_id ORDER BY mae, community) AS INTEGER) AS rank FROM g
+"""
+
+# Python's whitespace (Unicode White_Space plus U+001C-U+001F) as an RE2 class, and Python's
+# lower-casing of capital sigma at the end of a word and of dotted capital I.
+_WS = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
+CLEAN_BODY_SQL = (
+    "lower(replace(regexp_replace(trim(regexp_replace(regexp_replace(regexp_replace("
+    "coalesce(body, ''), '(?s)```.*?```', ' ', 'g'), 'https?://[^\\t\\n\\x0B\\f\\r\\x1C-\\x1F\\x85\\p{Z}]+', ' ', 'g'), "
+    f"'{_WS}+', ' ', 'g')), '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'), 'İ', 'i' || chr(775)))"
+)
+
+LATEST_BODY_LENGTHS_SQL = f"""
+SELECT id, length({CLEAN_BODY_SQL}) AS text_length FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_utc DESC) AS rn FROM posts
+) WHERE rn = 1
+"""
+
+PREDICTION_RESIDUALS_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}), l AS ({LATEST_BODY_LENGTHS_SQL})
+SELECT run_id, e.id, error AS residual, abs(error) AS abs_error,
+       CAST(coalesce(l.text_length, 0) AS INTEGER) AS text_length
+FROM e LEFT JOIN l ON e.id = l.id
+"""
+
+ERROR_BY_LENGTH_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}), l AS ({LATEST_BODY_LENGTHS_SQL}),
+d AS (SELECT run_id, CAST(coalesce(l.text_length, 0) AS DOUBLE) AS x, abs(error) AS a
+      FROM e LEFT JOIN l ON e.id = l.id),
+s AS (SELECT run_id, min(x) AS lo, max(x) AS hi,
+             CAST(least(10, greatest(3, count(DISTINCT x))) AS INTEGER) AS k FROM d GROUP BY run_id),
+s2 AS (SELECT run_id, k,
+              CASE WHEN hi = lo THEN lo - CASE WHEN lo = 0 THEN 0.001 ELSE abs(lo) * 0.001 END ELSE lo END AS lo2,
+              CASE WHEN hi = lo THEN hi + CASE WHEN lo = 0 THEN 0.001 ELSE abs(lo) * 0.001 END ELSE hi END AS hi2
+       FROM s),
+s3 AS (SELECT *, (hi2 - lo2) / k AS step FROM s2),
+b AS (SELECT d.run_id, a,
+             1 + len(list_filter(range(1, k), lambda j: (j * step + lo2) < x)) AS bin
+      FROM d JOIN s3 ON d.run_id = s3.run_id),
+m AS (SELECT run_id, bin, median(a) AS median_abs_error FROM b GROUP BY ALL),
+g AS (SELECT run_id, CAST(j + 1 AS INTEGER) AS bin,
+             ((CASE WHEN j = 0 THEN lo2 - (hi2 - lo2) * 0.001 ELSE j * step + lo2 END)
+              + (CASE WHEN j + 1 = k THEN hi2 ELSE (j + 1) * step + lo2 END)) / 2 AS mid
+      FROM s3, range(0, 10) t(j) WHERE j < k)
+SELECT g.run_id, g.bin, g.mid, m.median_abs_error FROM g LEFT JOIN m ON g.run_id = m.run_id AND g.bin = m.bin
+"""
+
+RESIDUAL_HISTOGRAM_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}),
+s AS (SELECT run_id,
+             CASE WHEN min(error) = max(error) THEN min(error) - 0.5 ELSE min(error) END AS lo,
+             CASE WHEN min(error) = max(error) THEN max(error) + 0.5 ELSE max(error) END AS hi
+      FROM e GROUP BY run_id),
+i0 AS (SELECT e.run_id, error, lo, hi,
+              least(CAST(floor((error - lo) * (40.0 / (hi - lo))) AS INTEGER), 39) AS i
+       FROM e JOIN s ON e.run_id = s.run_id),
+i1 AS (SELECT *, CASE WHEN error < (CASE WHEN i = 40 THEN hi ELSE i * ((hi - lo) / 40) + lo END) THEN i - 1 ELSE i END AS i1 FROM i0),
+i2 AS (SELECT *, CASE WHEN i1 != 39 AND error >= (CASE WHEN i1 + 1 = 40 THEN hi ELSE (i1 + 1) * ((hi - lo) / 40) + lo END)
+                      THEN i1 + 1 ELSE i1 END AS i2 FROM i1),
+c AS (SELECT run_id, i2 + 1 AS bin, count(*) AS count FROM i2 GROUP BY ALL),
+g AS (SELECT run_id, CAST(j + 1 AS INTEGER) AS bin, j * ((hi - lo) / 40) + lo AS bin_lo,
+             CASE WHEN j + 1 = 40 THEN hi ELSE (j + 1) * ((hi - lo) / 40) + lo END AS bin_hi
+      FROM s, range(0, 40) t(j))
+SELECT g.run_id, g.bin, g.bin_lo, g.bin_hi, CAST(coalesce(c.count, 0) AS BIGINT) AS count
+FROM g LEFT JOIN c ON g.run_id = c.run_id AND g.bin = c.bin
+"""
+
+RESIDUAL_DENSITY_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}),
+s AS (SELECT run_id, count(*) AS n, stddev_samp(error) AS sd, min(error) AS lo, max(error) AS hi
+      FROM e GROUP BY run_id HAVING count(*) >= 2 AND stddev_samp(error) > 0),
+g AS (SELECT run_id, n, sd * pow(n, -0.2) AS h, j,
+             CASE WHEN j = 199 THEN hi ELSE j * ((hi - lo) / 199) + lo END AS x FROM s, range(0, 200) t(j))
+SELECT g.run_id, CAST(j + 1 AS INTEGER) AS point, x,
+       sum(exp(-0.5 * ((x - error) / h) * ((x - error) / h)) / sqrt(2 * pi())) / (n * h) AS density
+FROM g JOIN e ON g.run_id = e.run_id GROUP BY g.run_id, j, x, n, h
+"""
+
+PRED_VS_ACTUAL_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL})
+SELECT run_id, id, ups, prediction, community,
+       greatest(max(CAST(ups AS DOUBLE)) OVER (PARTITION BY run_id), max(prediction) OVER (PARTITION BY run_id)) AS axis_max
+FROM e
+"""
+
+RESIDUALS_VS_FITTED_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}) SELECT run_id, id, prediction, error AS residual FROM e
+"""
+
+INTERVAL_COVERAGE_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL})
+SELECT e.run_id, 'prediction_alpha_0p10->prediction_alpha_0p90' AS interval,
+       avg(CASE WHEN prediction_alpha_0p10 <= ups AND ups <= prediction_alpha_0p90 THEN 1.0 ELSE 0.0 END) AS coverage
+FROM e JOIN runs r ON e.run_id = r.run_id
+WHERE r.quantiles IS NOT NULL AND list_min(r.quantiles) = 0.1 AND list_max(r.quantiles) = 0.9
+GROUP BY e.run_id
+"""
+
+PREDICTION_INTERVALS_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL})
+SELECT e.run_id, id, 'alpha_0p10_to_alpha_0p90' AS interval,
+       prediction_alpha_0p10 AS lower, prediction_alpha_0p90 AS upper
+FROM e JOIN runs r ON e.run_id = r.run_id
+WHERE r.quantiles IS NOT NULL AND list_min(r.quantiles) = 0.1 AND list_max(r.quantiles) = 0.9
+"""
+
+
+def _top_weights_sql(kind: str) -> str:
+    return f"""
+WITH w AS (SELECT DISTINCT run_id, feature, value FROM model_weights WHERE kind = '{kind}'),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY value DESC, feature) AS rk FROM w)
+SELECT run_id, CAST(rk AS INTEGER) AS rank, feature, value AS {kind} FROM r WHERE rk <= 20
+"""
+
+
+TOP_COEFFICIENTS_SQL = _top_weights_sql("coefficient")
+TOP_IMPORTANCES_SQL = _top_weights_sql("importance")
+
+RUN_LEADERBOARD_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}),
+m AS (SELECT *, avg(CAST(ups AS DOUBLE)) OVER (PARTITION BY run_id) AS mu FROM e),
+s AS (SELECT run_id, count(*) AS test_count, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae,
+             CASE WHEN sum((ups - mu) * (ups - mu)) = 0
+                  THEN CASE WHEN sum(error * error) = 0 THEN 1.0 ELSE 0.0 END
+                  ELSE 1 - sum(error * error) / sum((ups - mu) * (ups - mu)) END AS r2
+      FROM m GROUP BY run_id),
+k AS (SELECT run_id, CAST(row_number() OVER (ORDER BY rmse, run_id) AS INTEGER) AS rank FROM s)
+SELECT r.run_id, r.run_name, r.model_type, r.status, CAST(coalesce(s.test_count, 0) AS BIGINT) AS test_count,
+       s.rmse, s.mae, s.r2, k.rank
+FROM runs r LEFT JOIN s ON r.run_id = s.run_id LEFT JOIN k ON r.run_id = k.run_id
+"""
+
+_ENSEMBLE_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}),
+chosen AS (SELECT run_id FROM runs WHERE status = 'finished' AND seed = 42 AND log1p_target),
+used AS (SELECT DISTINCT e.run_id FROM e JOIN chosen c ON e.run_id = c.run_id),
+ens AS (SELECT id, max(ups) AS ups, avg(prediction) AS prediction, count(*) AS k
+        FROM e WHERE run_id IN (SELECT run_id FROM used) GROUP BY id)
+SELECT id, ups, prediction, CAST((SELECT count(*) FROM used) AS INTEGER) AS n_models
+FROM ens WHERE k = (SELECT count(*) FROM used)
+"""
+
+AVERAGE_ENSEMBLE_SQL = _ENSEMBLE_SQL
+
+ENSEMBLE_EVALUATION_SQL = f"""
+WITH x AS ({_ENSEMBLE_SQL}),
+m AS (SELECT *, CAST(ups AS DOUBLE) - prediction AS error, avg(CAST(ups AS DOUBLE)) OVER () AS mu FROM x)
+SELECT sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae, median(abs(error)) AS median_ae,
+       CASE WHEN sum((ups - mu) * (ups - mu)) = 0
+            THEN CASE WHEN sum(error * error) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum(error * error) / sum((ups - mu) * (ups - mu)) END AS r2,
+       count(*) AS test_count
+FROM m
+"""
