@@ -22,7 +22,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from votecast.operators.small_tables import attach_small
+from votecast.operators.small_tables import attach_small, materialize_small
 from votecast.session import checkpoint_dir
 
 DEFAULT_ACCURACY = 10_000
@@ -71,14 +71,15 @@ def kth_values(
         F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
     )
 
+    band_tbl, _ = materialize_small(band)
     if callable(targets):
-        wanted = band.select(*gkeys, "n", F.explode(F.array(*targets(F.col("n")))).alias("k"))
+        wanted = band_tbl.select(*gkeys, "n", F.explode(F.array(*targets(F.col("n")))).alias("k"))
     else:
         tdf, _ = _keys_or_dummy(targets, keys)
-        wanted = tdf.select(*gkeys, "k").join(band.select(*gkeys, "n"), gkeys)
+        wanted = tdf.select(*gkeys, "k").join(band_tbl.select(*gkeys, "n"), gkeys)
     wanted = wanted.filter((F.col("k") >= 1) & (F.col("k") <= F.col("n"))).distinct()
 
-    joined = attach_small(src.select(*gkeys, *order_cols), band.drop("n"), gkeys)
+    joined = src.select(*gkeys, *order_cols).join(band_tbl.drop("n"), gkeys)
     below = joined.groupBy(*gkeys).agg(
         F.sum(F.when(F.col(value) < F.col("_lo"), 1).otherwise(0)).alias("_below")
     )

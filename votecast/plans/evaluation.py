@@ -145,6 +145,50 @@ def latest_finished_run(spark: SparkSession, tables_dir: str) -> int:
     return int(row["run_id"])
 
 
+def evaluate_run(spark: SparkSession, tables_dir: str, run_id: int | None = None, out_dir: str | None = None) -> DataFrame:
+    """Evaluate one run (default: the finished run that started last) and write its tables.
+
+    Writes metrics as JSON; error tables per community and per month as CSV; residual, length,
+    histogram, density and QQ tables as Parquet; interval coverage when the run has quantiles;
+    and the top coefficients or importances when the run has weights. Returns the metrics row.
+    """
+    from votecast.sources.posts import write_csv
+    from votecast.session import work_path
+
+    rid = run_id if run_id is not None else latest_finished_run(spark, tables_dir)
+    out = out_dir or work_path(spark, f"evaluation-{rid}")
+    runs = read_table(spark, tables_dir, "runs").filter(F.col("run_id") == F.lit(rid))
+    rows = eval_rows(spark, tables_dir, QUANTILE_COLUMNS).filter(F.col("run_id") == F.lit(rid)).persist()
+    lengths = post_text_lengths(read_table(spark, tables_dir, "posts"))
+    metrics = ev.regression_metrics(rows)
+    metrics.coalesce(1).write.mode("overwrite").json(f"{out}/metrics")
+    write_csv(ev.error_by_community(rows), f"{out}/error_by_community")
+    write_csv(ev.error_by_month(rows), f"{out}/error_by_month")
+    tables = {
+        "residuals": ev.prediction_residuals(rows, lengths),
+        "error_by_length": ev.error_by_length(rows, lengths),
+        "residual_histogram": ev.residual_histogram(rows),
+        "residual_density": ev.residual_density(rows),
+        "residual_qq": ev.residual_qq(rows),
+        "pred_vs_actual": ev.pred_vs_actual(rows),
+        "residuals_vs_fitted": ev.residuals_vs_fitted(rows),
+        "mae_ranking": ev.mae_ranking(rows),
+    }
+    if runs.filter(F.col("quantiles").isNotNull()).limit(1).count():
+        tables["interval_coverage"] = ev.interval_coverage(rows, runs)
+    weights = read_table(spark, tables_dir, "model_weights").filter(F.col("run_id") == F.lit(rid))
+    kinds = {r["kind"] for r in weights.select("kind").distinct().collect()}
+    if "coefficient" in kinds:
+        tables["top_coefficients"] = ev.top_weights(weights, "coefficient", "coefficient")
+    if "importance" in kinds:
+        tables["top_importances"] = ev.top_weights(weights, "importance", "importance")
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    return spark.read.json(f"{out}/metrics").select(
+        F.col("run_id").cast("long"), "rmse", "mae", "median_ae", "r2", F.col("test_count").cast("long")
+    )
+
+
 # DuckDB statements over views named after the tables, stating what the jobs above return.
 # Tests run them and compare with the Spark results.
 

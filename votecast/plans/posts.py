@@ -96,6 +96,14 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
     )
 
 
+def synthetic_posts(spark: SparkSession, tables_dir: str, seed: int = 1337) -> DataFrame:
+    """A synthetic template sample the size of the posts table (one row per distinct post)."""
+    from votecast.sources.synthetic import synthetic_posts as generate
+
+    n = posts_table(spark, tables_dir).select("id").distinct().count()
+    return generate(spark, n, seed)
+
+
 def prepare_posts(spark: SparkSession, tables_dir: str, output_path: str | None = None, refresh: bool = False) -> DataFrame:
     """Clean every raw post row and store the prepared table; reuse complete earlier output."""
     target = output_path or work_path(spark, "prepared_posts")
