@@ -263,9 +263,10 @@ def train_embedding_trees(spark: SparkSession, tables_dir: str, n_trees: int = 6
     return stored.select("id", "ups", "prediction", "prediction_log")
 
 
-def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 300, learning_rate: float = 0.05,
-               quantiles: tuple[float, ...] = (0.1, 0.5, 0.9), quantile_rounds: int = 200,
-               quantile_learning_rate: float = 0.05, max_depth: int = 5, out_dir: str | None = None) -> DataFrame:
+def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 60, learning_rate: float = 0.25,
+               quantiles: tuple[float, ...] = (0.1, 0.5, 0.9), quantile_rounds: int = 10,
+               quantile_learning_rate: float = 0.1, max_depth: int = 5, quantile_depth: int = 3,
+               quantile_min_rows: int = 50, out_dir: str | None = None) -> DataFrame:
     """Mean boosted-tree model plus one pinball-loss model per quantile level.
 
     Rows without vectors are used with metadata features only when no vector exists at all.
@@ -276,7 +277,7 @@ def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 300, learnin
     data = _tree_frame(design).withColumn("is_train", ~F.col("is_test"))
     mean = MD.gbt_regressor("vec", "label", n_trees, learning_rate, max_depth).fit(data.filter(F.col("is_train")))
     scored = mean.transform(data)
-    qb = MD.QuantileBoosting(quantiles, quantile_rounds, quantile_learning_rate, max_depth)
+    qb = MD.QuantileBoosting(quantiles, quantile_rounds, quantile_learning_rate, quantile_depth, quantile_min_rows)
     scored = qb.fit_predict(scored, "vec", "label", "is_train")
     qcols = [MD.quantile_column(q) for q in quantiles]
     test = scored.filter(~F.col("is_train")).withColumn("prediction", from_log("prediction_log"))
@@ -296,14 +297,14 @@ def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 300, learnin
 
 
 def quantile_gbdt(spark: SparkSession, tables_dir: str, levels: tuple[float, ...] = (0.1, 0.5, 0.9),
-                  n_rounds: int = 200, learning_rate: float = 0.05, max_depth: int = 5,
+                  n_rounds: int = 10, learning_rate: float = 0.1, max_depth: int = 3, min_rows: int = 50,
                   sort: bool = False) -> DataFrame:
     """One pinball-loss boosted model per level on the vector values; ``(id, level, prediction)``."""
     design, names, _ = embedding_design(spark, tables_dir, with_meta=False)
     if not names:
         raise ValueError("no usable embedding vectors to train on")
     data = _tree_frame(design).withColumn("is_train", ~F.col("is_test"))
-    qb = MD.QuantileBoosting(levels, n_rounds, learning_rate, max_depth)
+    qb = MD.QuantileBoosting(levels, n_rounds, learning_rate, max_depth, min_rows)
     scored = qb.fit_predict(data, "vec", "label", "is_train").filter(~F.col("is_train"))
     qcols = [MD.quantile_column(q) for q in levels]
     if sort:
@@ -317,12 +318,13 @@ def quantile_gbdt(spark: SparkSession, tables_dir: str, levels: tuple[float, ...
 
 
 def train_hashed_gbt(spark: SparkSession, tables_dir: str, input_path: str | None = None,
-                     unigram_buckets: int = 32768, max_depth: int = 6, n_rounds: int = 80,
+                     unigram_buckets: int = 1024, max_depth: int = 6, n_rounds: int = 80,
                      test_fraction: float = 0.2, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Boosted trees on the hashed feature table with a seeded random split by post id.
 
     Saves the model (overwriting), metrics as JSON and a sample of up to 2,000 test predictions
-    as CSV.
+    as CSV. MLlib bins every feature of every row, so the tree model uses a smaller hashed space
+    than the 32,768-bucket feature table by default; pass ``unigram_buckets`` to change it.
     """
     out = out_dir or work_path(spark, "hashed_gbt")
     raw = read_posts(spark, input_path or f"{tables_dir.rstrip('/')}/posts.parquet")
