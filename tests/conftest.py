@@ -47,16 +47,33 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def duck(tables_dir):
+def duck_views(folder: str):
     import duckdb
 
     con = duckdb.connect()
     for name in ("posts", "post_embeddings", "runs", "run_predictions", "model_weights"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(tables_dir):
+    return duck_views(tables_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return duck_views(odd_dir)
+
+
 def _norm(v, digits: int = 9):
     if v is None:
         return None
