@@ -52,3 +52,18 @@ def test_rank_within_groups_numbers_rows_in_order(spark):
         mine = sorted((r["rank"], r["v"], r["id"]) for r in ranked if r["g"] == g)
         assert [m[0] for m in mine] == list(range(1, len(mine) + 1))
         assert [(m[1], m[2]) for m in mine] == sorted((v, i) for gg, v, i in rows if gg == g)
+
+
+def test_median_with_many_groups_uses_salted_join(spark, monkeypatch):
+    """When the per-group band table is too big to broadcast, the salted join gives the same answer."""
+    import votecast.operators.order_stats as O
+    from votecast.operators import small_tables
+
+    monkeypatch.setattr(O, "materialize_small", lambda d, max_rows=10: small_tables.materialize_small(d, 10))
+    rng = np.random.default_rng(2)
+    rows = [("hot", float(v)) for v in rng.integers(0, 100, 3000)] + [(f"k{i}", float(i % 7)) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in O.exact_median(df, ["g"], "v").collect()}
+    want = df.toPandas().groupby("g")["v"].median().to_dict()
+    assert set(got) == set(want)
+    assert all(got[k] == pytest.approx(v) for k, v in want.items())

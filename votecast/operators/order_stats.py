@@ -28,6 +28,7 @@ from votecast.session import checkpoint_dir
 DEFAULT_ACCURACY = 10_000
 # Groups with at most this many rows are resolved exactly over their full value range.
 SMALL_GROUP_ROWS = 50_000
+SALT_BUCKETS = 32
 
 
 def _keys_or_dummy(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -71,7 +72,7 @@ def kth_values(
         F.when(small, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"),
     )
 
-    band_tbl, _ = materialize_small(band)
+    band_tbl, band_small = materialize_small(band)
     if callable(targets):
         wanted = band_tbl.select(*gkeys, "n", F.explode(F.array(*targets(F.col("n")))).alias("k"))
     else:
@@ -79,7 +80,15 @@ def kth_values(
         wanted = tdf.select(*gkeys, "k").join(band_tbl.select(*gkeys, "n"), gkeys)
     wanted = wanted.filter((F.col("k") >= 1) & (F.col("k") <= F.col("n"))).distinct()
 
-    joined = src.select(*gkeys, *order_cols).join(band_tbl.drop("n"), gkeys)
+    if band_small:
+        joined = src.select(*gkeys, *order_cols).join(band_tbl.drop("n"), gkeys)
+    else:
+        # Many groups: salt the join so a group holding a large share of rows spreads out.
+        salted = src.select(*gkeys, *order_cols).withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(SALT_BUCKETS))
+        )
+        replicated = band_tbl.drop("n").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+        joined = salted.join(replicated, [*gkeys, "_salt"]).drop("_salt")
     below = joined.groupBy(*gkeys).agg(
         F.sum(F.when(F.col(value) < F.col("_lo"), 1).otherwise(0)).alias("_below")
     )
