@@ -43,8 +43,8 @@ def run_test_and_train(spark: SparkSession, tables_dir: str, run_id: int | None
         .distinct()
     )
     latest = latest_posts(spark, tables_dir)
-    test = latest.join(ids, "id", "left_semi")
-    train = latest.join(ids, "id", "left_anti").filter(usable_target("ups"))
+    test = latest.join(ids, "id", "left_semi").persist()
+    train = latest.join(ids, "id", "left_anti").filter(usable_target("ups")).persist()
     return test, train
 
 

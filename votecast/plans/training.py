@@ -198,7 +198,7 @@ def embedding_design(spark: SparkSession, tables_dir: str, with_meta: bool = Tru
     posts = read_table(spark, tables_dir, "posts")
     rows = labelled_latest(posts)
     vectors = EM.usable_vectors(read_table(spark, tables_dir, "post_embeddings"))
-    with_vec = rows.join(vectors, "id")
+    with_vec = rows.join(vectors, "id").persist()
     has_vectors = with_vec.limit(1).count() > 0
     if has_vectors:
         base = with_vec
