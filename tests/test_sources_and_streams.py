@@ -144,3 +144,21 @@ def test_metrics_stream_matches_batch(spark, scratch):
     r = spark.read.parquet(out).collect()
     assert len(r) == 1 and r[0]["test_count"] == 2
     assert r[0]["rmse"] == pytest.approx(((4 + 1) / 2) ** 0.5) and r[0]["mae"] == pytest.approx(1.5)
+
+
+def test_score_stream_equals_batch_scoring(spark, scratch):
+    from votecast.functions.text import clean_text
+    from votecast.plans.training import fit_baseline
+
+    posts = synthetic_posts(spark, 200, 5)
+    docs = posts.select("id", clean_text("body").alias("text"))
+    model = fit_baseline(docs, posts.select("id", F.log1p("ups").alias("label")), max_features=100)
+    src, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    write_jsonl(posts.filter(F.col("id") < "t3_000100").coalesce(1), os.path.join(src, "a"))
+    S.score_stream(spark, model, src, out, ck).awaitTermination()
+    write_jsonl(posts.coalesce(1), os.path.join(src, "b"))
+    S.score_stream(spark, model, src, out, ck).awaitTermination()
+    streamed = {r["id"]: r["prediction_log"] for r in S.read_scored(spark, out).collect()}
+    batch = {r["id"]: r["prediction_log"] for r in model.score(docs).collect()}
+    assert streamed.keys() == batch.keys()
+    assert all(streamed[k] == pytest.approx(v, rel=1e-9) for k, v in batch.items())

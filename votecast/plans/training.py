@@ -16,7 +16,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import MaxAbsScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +29,6 @@ from votecast.operators.meta import META_COLUMNS, MetaFeatures
 from votecast.operators.snapshots import latest_snapshot
 from votecast.operators.split import random_split, stratified_split
 from votecast.operators.tfidf import TfidfBundle
-from votecast.schemas import POST_COLUMNS
 from votecast.session import read_table, work_path
 from votecast.sources.posts import read_posts, write_csv
 from votecast.sources.prepared import prepare_posts
@@ -351,12 +349,3 @@ def train_hashed_gbt(spark: SparkSession, tables_dir: str, input_path: str | Non
     write_csv(stored.orderBy("id").limit(2000).select("id", "prediction", "label"), f"{out}/sample")
     return stored
 
-
-def load_mean_model(path: str) -> GBTRegressionModel:
-    return GBTRegressionModel.load(path)
-
-
-__all__ = [
-    "train_baseline", "score_with_saved_model", "train_embedding_linear", "train_embedding_trees",
-    "train_gbdt", "quantile_gbdt", "train_hashed_gbt", "POST_COLUMNS",
-]
