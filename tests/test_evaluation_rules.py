@@ -115,3 +115,18 @@ def test_density_integrates_to_about_one(spark):
     step = out[1]["x"] - out[0]["x"]
     assert len(out) == 200
     assert sum(x["density"] for x in out) * step == pytest.approx(0.9, abs=0.1)
+
+
+def test_approx_median_is_the_lower_middle_for_small_groups(spark):
+    import random
+
+    rnd = random.Random(4)
+    data = []
+    for g in range(30):
+        n = rnd.randint(1, 99)
+        data += [(1, f"c{g}", f"p{g}_{i}", 0, rnd.uniform(-50, 50)) for i in range(n)]
+    df = spark.createDataFrame(data, "run_id long, community string, id string, ups long, prediction double")
+    got = {r["community"]: r["approx_median_ae"] for r in ev.approx_median_abs_error(ev.evaluation_rows(df)).collect()}
+    for g in range(30):
+        errs = sorted(abs(0 - p) for _, c, _, _, p in data if c == f"c{g}")
+        assert got[f"c{g}"] == pytest.approx(errs[(len(errs) - 1) // 2])

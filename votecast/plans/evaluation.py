@@ -184,6 +184,7 @@ def evaluate_run(spark: SparkSession, tables_dir: str, run_id: int | None = None
         tables["top_importances"] = ev.top_weights(weights, "importance", "importance")
     for name, table in tables.items():
         table.write.mode("overwrite").parquet(f"{out}/{name}")
+    rows.unpersist()
     return spark.read.json(f"{out}/metrics").select(
         F.col("run_id").cast("long"), "rmse", "mae", "median_ae", "r2", F.col("test_count").cast("long")
     )
@@ -368,6 +369,52 @@ SELECT r.run_id, r.run_name, r.model_type, r.status, CAST(coalesce(s.test_count,
 FROM runs r LEFT JOIN s ON r.run_id = s.run_id LEFT JOIN k ON r.run_id = k.run_id
 """
 
+EVALUATE_RUN_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}),
+r AS (SELECT run_id FROM runs WHERE status = 'finished' ORDER BY started_at DESC, run_id DESC LIMIT 1),
+m AS (SELECT e.*, avg(CAST(ups AS DOUBLE)) OVER () AS mu FROM e WHERE run_id = (SELECT run_id FROM r))
+SELECT run_id, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae, median(abs(error)) AS median_ae,
+       CASE WHEN sum((ups - mu) * (ups - mu)) = 0
+            THEN CASE WHEN sum(error * error) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum(error * error) / sum((ups - mu) * (ups - mu)) END AS r2,
+       count(*) AS test_count
+FROM m GROUP BY run_id
+"""
+
+def _horner_sql(coeffs: list[float], x: str) -> str:
+    expr = repr(coeffs[-1])
+    for c in reversed(coeffs[:-1]):
+        expr = f"({expr}) * {x} + {c!r}"
+    return f"({expr})"
+
+
+def _residual_qq_sql() -> str:
+    from votecast.functions.stats import _A, _B, _C, _D, _E, _F
+
+    central = f"q * {_horner_sql(_A, 'rc')} / {_horner_sql(_B, 'rc')}"
+    near = f"{_horner_sql(_C, '(rt - 1.6)')} / {_horner_sql(_D, '(rt - 1.6)')}"
+    far = f"{_horner_sql(_E, '(rt - 5.0)')} / {_horner_sql(_F, '(rt - 5.0)')}"
+    return f"""
+WITH e AS ({EVALUATION_ROWS_SQL}),
+r AS (SELECT run_id, error, row_number() OVER (PARTITION BY run_id ORDER BY error, id) AS i,
+             count(*) OVER (PARTITION BY run_id) AS n FROM e),
+m AS (SELECT run_id, i, error AS ordered,
+             CASE WHEN i = n THEN pow(0.5, 1.0 / n) WHEN i = 1 THEN 1 - pow(0.5, 1.0 / n)
+                  ELSE (i - 0.3175) / (n + 0.365) END AS p FROM r),
+q AS (SELECT *, p - 0.5 AS q, 0.180625 - (p - 0.5) * (p - 0.5) AS rc, sqrt(-ln(least(p, 1 - p))) AS rt FROM m),
+z AS (SELECT run_id, i, ordered,
+             CASE WHEN abs(q) <= 0.425 THEN {central}
+                  WHEN q < 0 THEN -(CASE WHEN rt <= 5.0 THEN {near} ELSE {far} END)
+                  ELSE CASE WHEN rt <= 5.0 THEN {near} ELSE {far} END END AS theoretical FROM q)
+SELECT run_id, CAST(i AS BIGINT) AS i, theoretical, ordered,
+       regr_slope(ordered, theoretical) OVER (PARTITION BY run_id) AS slope,
+       regr_intercept(ordered, theoretical) OVER (PARTITION BY run_id) AS intercept
+FROM z
+"""
+
+
+RESIDUAL_QQ_SQL = _residual_qq_sql()
+
 _ENSEMBLE_SQL = f"""
 WITH e AS ({EVALUATION_ROWS_SQL}),
 chosen AS (SELECT run_id FROM runs WHERE status = 'finished' AND seed = 42 AND log1p_target),

@@ -120,6 +120,7 @@ def fit_baseline(train_docs: DataFrame, labels: DataFrame, model_type: str = "ri
     data = feats.join(labels, "id").persist()
     scaler = MaxAbsScaler(inputCol="tfidf", outputCol="features").fit(data)
     lr = MD.linear_regression(scaler.transform(data), "features", "label", model_type, alpha, l1_ratio)
+    data.unpersist()
     return BaselineModel(bundle, PipelineModel(stages=[scaler, lr]), size)
 
 
@@ -130,11 +131,12 @@ def train_baseline(spark: SparkSession, tables_dir: str, model_type: str = "ridg
     """Train the TF-IDF text baseline and score the held-out posts.
 
     Writes the prepared posts, predictions, coefficient table (CSV), metrics (JSON) and the
-    fitted model with its vocabulary under ``out_dir``. An unknown model type fails before any
-    work starts.
+    fitted model with its vocabulary under ``out_dir`` (default: a folder per tables folder under
+    the shared checkpoint folder); the run record is written last and marks the output complete.
+    An unknown model type fails before any work starts.
     """
     MD.check_linear_type(model_type)
-    out = out_dir or work_path(spark, "baseline")
+    out = out_dir or default_baseline_dir(spark, tables_dir, model_type, alpha)
     prepared = prepare_posts(spark, f"{tables_dir.rstrip('/')}/posts.parquet", f"{out}/prepared")
     rows = split_rows(labelled_latest(prepared))
     docs = rows.select("id", F.col("body").alias("text"))
@@ -151,9 +153,31 @@ def train_baseline(spark: SparkSession, tables_dir: str, model_type: str = "ridg
     write_csv(coefficient_table(model), f"{out}/coefficients")
     meta = {"run_type": run_type or model_type, "alpha": alpha, "l1_ratio": l1_ratio}
     spark.createDataFrame([(json.dumps(meta),)], "run string").coalesce(1).write.mode("overwrite").json(f"{out}/run")
+    rows.unpersist()
     return stored.select("id", "ups", "prediction", "prediction_log")
 
 
+def default_baseline_dir(spark: SparkSession, tables_dir: str, model_type: str = "ridge", alpha: float = 1.0) -> str:
+    """Where a text baseline of ``tables_dir`` is kept by default, under the shared checkpoint folder."""
+    import hashlib
+
+    from votecast.session import checkpoint_dir
+
+    key = f"{tables_dir.rstrip('/')}|{model_type}|{alpha!r}"
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_dir(spark).rstrip('/')}/votecast-baseline-{digest}"
+
+
+def saved_baseline(spark: SparkSession, tables_dir: str) -> str:
+    """Path of a complete saved default baseline for ``tables_dir``, training one if needed."""
+    from votecast.session import path_exists
+
+    out = default_baseline_dir(spark, tables_dir)
+    if not path_exists(spark, f"{out}/run/_SUCCESS"):
+        train_baseline(spark, tables_dir, out_dir=out)
+    return f"{out}/model"
+
+
 def coefficient_table(model: BaselineModel) -> DataFrame:
     """``(feature, coefficient)`` of the linear model in the scaled feature space."""
     lr = model.pipeline.stages[-1]
@@ -167,13 +191,11 @@ def coefficient_table(model: BaselineModel) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Reload a saved text baseline in a fresh session and score the latest snapshot of every post.
 
-    Without ``model_path`` the baseline is trained and saved first. Vocabulary, scaler and
-    coefficients all come from the saved model.
+    Without ``model_path`` the default baseline of these tables is used, trained and saved first
+    if no complete one exists. Vocabulary, scaler and coefficients all come from the saved model.
     """
     if model_path is None:
-        out = work_path(spark, "saved_baseline")
-        train_baseline(spark, tables_dir, out_dir=out)
-        model_path = f"{out}/model"
+        model_path = saved_baseline(spark, tables_dir)
     fresh = spark.newSession()
     model = BaselineModel.load(fresh, model_path)
     from votecast.functions.text import clean_text
@@ -207,6 +229,9 @@ def embedding_design(spark: SparkSession, tables_dir: str, with_meta: bool = Tru
         base = rows.withColumn("embedding", F.array().cast("array<float>"))
         names = []
     split = split_rows(base)
+    split.count()
+    if has_vectors:
+        with_vec.unpersist()
     meta_model = None
     design = split.withColumn("features", F.transform("embedding", lambda x: x.cast("double")))
     if with_meta:
@@ -236,6 +261,7 @@ def train_embedding_linear(spark: SparkSession, tables_dir: str, alpha: float =
     write_csv(spark.createDataFrame(model.coefficient_rows(), "feature string, coefficient double"), f"{out}/coefficients")
     model.save(f"{out}/model/linear", spark)
     meta_model.save(f"{out}/model/meta_stats")
+    design.unpersist()
     return stored.select("id", "ups", "prediction", "prediction_log")
 
 
@@ -258,6 +284,7 @@ def train_embedding_trees(spark: SparkSession, tables_dir: str, n_trees: int = 6
               f"{out}/importances")
     model.write().overwrite().save(f"{out}/model/trees")
     meta_model.save(f"{out}/model/meta_stats")
+    design.unpersist()
     return stored.select("id", "ups", "prediction", "prediction_log")
 
 
@@ -291,6 +318,7 @@ def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 60, learning
     qb.save(f"{out}/model/quantiles")
     if meta_model is not None:
         meta_model.save(f"{out}/model/meta_stats")
+    design.unpersist()
     return stored.select("id", "ups", "prediction", "prediction_log", *qcols)
 
 
@@ -347,5 +375,6 @@ def train_hashed_gbt(spark: SparkSession, tables_dir: str, input_path: str | Non
     )
     metrics.coalesce(1).write.mode("overwrite").json(f"{out}/metrics")
     write_csv(stored.orderBy("id").limit(2000).select("id", "prediction", "label"), f"{out}/sample")
+    data.unpersist()
     return stored
 
