@@ -123,6 +123,32 @@ def mae_ranking(rows: DataFrame) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(w))
 
 
+def community_calibration(rows: DataFrame) -> DataFrame:
+    """Mean actual and mean predicted votes per run and community, and their difference (bias).
+
+    A positive bias means the run over-predicts that community.
+    """
+    out = (
+        rows.filter(F.col("community").isNotNull())
+        .groupBy(RUN, "community")
+        .agg(
+            F.count(F.lit(1)).alias("count"),
+            F.avg(F.col("ups").cast("double")).alias("mean_actual"),
+            F.avg("prediction").alias("mean_predicted"),
+        )
+    )
+    return out.withColumn("bias", F.col("mean_predicted") - F.col("mean_actual"))
+
+
+def run_drift_by_month(rows: DataFrame) -> DataFrame:
+    """Each run's RMSE per calendar month against its overall RMSE (``ratio`` > 1: worse month)."""
+    monthly = error_by_month(rows).select(RUN, "month", "count", F.col("rmse").alias("month_rmse"))
+    overall = error_summary(rows).select(RUN, F.col("rmse").alias("overall_rmse"))
+    return attach_small(monthly, overall, [RUN]).withColumn(
+        "ratio", F.when(F.col("overall_rmse") > 0, F.col("month_rmse") / F.col("overall_rmse"))
+    ).select(RUN, "month", "count", "month_rmse", "overall_rmse", "ratio")
+
+
 def approx_median_abs_error(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Sketch-based median absolute error per run and community (rank error at most 1/accuracy)."""
     return (

@@ -53,6 +53,16 @@ def approx_median_abs_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.approx_median_abs_error(eval_rows(spark, tables_dir))
 
 
+def community_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and community: mean actual votes, mean prediction and the bias between them."""
+    return ev.community_calibration(eval_rows(spark, tables_dir))
+
+
+def run_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and month of posting: RMSE in that month against the run's overall RMSE."""
+    return ev.run_drift_by_month(eval_rows(spark, tables_dir))
+
+
 def prediction_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Residual, absolute error and cleaned text length of every evaluation row."""
     lengths = post_text_lengths(read_table(spark, tables_dir, "posts"))
@@ -240,6 +250,20 @@ g AS (SELECT run_id, community, avg(abs(error)) AS mae FROM e WHERE community IS
 SELECT *, CAST(row_number() OVER (PARTITION BY run_id ORDER BY mae, community) AS INTEGER) AS rank FROM g
 """
 
+COMMUNITY_CALIBRATION_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL})
+SELECT run_id, community, count(*) AS count, avg(CAST(ups AS DOUBLE)) AS mean_actual,
+       avg(prediction) AS mean_predicted, avg(prediction) - avg(CAST(ups AS DOUBLE)) AS bias
+FROM e WHERE community IS NOT NULL GROUP BY run_id, community
+"""
+
+RUN_DRIFT_BY_MONTH_SQL = f"""
+WITH m AS ({ERROR_BY_MONTH_SQL}), o AS ({HOLDOUT_METRICS_SQL})
+SELECT m.run_id, m.month, m.count, m.rmse AS month_rmse, o.rmse AS overall_rmse,
+       CASE WHEN o.rmse > 0 THEN m.rmse / o.rmse END AS ratio
+FROM m JOIN o ON m.run_id = o.run_id
+"""
+
 # Python's whitespace (Unicode White_Space plus U+001C-U+001F) as an RE2 class, and Python's
 # lower-casing of capital sigma at the end of a word and of dotted capital I.
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"

@@ -84,13 +84,10 @@ def token_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` latest snapshots with the smallest ids, body cleaned, numbered from 1.
 
-    ``orderBy(...).limit(n)`` is a distributed top-k: each partition keeps ``n`` rows.
+    ``orderBy(...).limit(n)`` is a distributed top-k (each partition keeps ``n`` rows), and only
+    those ``n`` bodies are cleaned.
     """
-    top = (
-        FT.clean_posts(latest_snapshot(posts_table(spark, tables_dir)))
-        .orderBy(F.col("id").asc())
-        .limit(n)
-    )
+    top = FT.clean_posts(latest_snapshot(posts_table(spark, tables_dir)).orderBy(F.col("id").asc()).limit(n))
     return top.withColumn("position", F.row_number().over(Window.orderBy("id"))).select(
         F.col("position").cast("int"), "id", "community", "author", "created_utc", "body", "ups"
     )
