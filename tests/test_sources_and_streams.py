@@ -162,3 +162,13 @@ def test_score_stream_equals_batch_scoring(spark, scratch):
     batch = {r["id"]: r["prediction_log"] for r in model.score(docs).collect()}
     assert streamed.keys() == batch.keys()
     assert all(streamed[k] == pytest.approx(v, rel=1e-9) for k, v in batch.items())
+
+
+def test_prepare_stream_with_bounded_repeat_horizon(spark, odd, scratch):
+    src, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    write_jsonl(odd.coalesce(1), os.path.join(src, "a"))
+    S.prepare_stream(spark, src, out, ck, repeat_horizon="3650 days").awaitTermination()
+    write_jsonl(odd.filter(F.col("id") == "p_3").coalesce(1), os.path.join(src, "b"))
+    S.prepare_stream(spark, src, out, ck, repeat_horizon="3650 days").awaitTermination()
+    result = spark.read.parquet(out)
+    assert result.count() == 5 and result.select("id", "retrieved_utc").distinct().count() == 5

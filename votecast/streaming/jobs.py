@@ -38,10 +38,23 @@ def read_posts_stream(spark: SparkSession, source_dir: str, fmt: str = "json", f
 
 
 def prepare_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
-                   fmt: str = "json", available_now: bool = True):
-    """Start the continuous prepare job; returns the ``StreamingQuery``."""
+                   fmt: str = "json", available_now: bool = True, repeat_horizon: str | None = None):
+    """Start the continuous prepare job; returns the ``StreamingQuery``.
+
+    By default every ``(id, retrieved_utc)`` ever seen stays in the deduplication state, so no
+    row is ever dropped for arriving late. Where dumps are known to repeat rows only within a
+    bounded time (``repeat_horizon``, e.g. ``"30 days"`` of scrape time), the state is limited to
+    that horizon with a watermark on the scrape time instead.
+    """
     posts = read_posts_stream(spark, source_dir, fmt)
-    prepared = posts.dropDuplicates(["id", "retrieved_utc"]).withColumn("body", clean_text("body"))
+    if repeat_horizon:
+        scraped = posts.withColumn("_scraped", F.timestamp_seconds("retrieved_utc"))
+        deduped = scraped.withWatermark("_scraped", repeat_horizon).dropDuplicatesWithinWatermark(
+            ["id", "retrieved_utc"]
+        ).drop("_scraped")
+    else:
+        deduped = posts.dropDuplicates(["id", "retrieved_utc"])
+    prepared = deduped.withColumn("body", clean_text("body"))
     writer = (
         prepared.select(*POST_COLUMNS)
         .writeStream.format("parquet")
