@@ -83,17 +83,14 @@ def embed_texts(
 ) -> DataFrame:
     """Add one float vector per text from a sentence encoder, in Arrow batches.
 
-    ``encoder_factory`` is called once per Python worker process and returns a function that maps
-    a list of texts to an ``(n, d)`` array; texts are encoded ``batch_size`` at a time. With
-    ``normalize`` each vector is scaled to unit L2 norm (zero vectors stay zero).
+    ``encoder_factory`` is called once per partition (the UDF iterates over a partition's Arrow
+    batches) and returns a function that maps a list of texts to an ``(n, d)`` array; texts are
+    encoded ``batch_size`` at a time. With ``normalize`` each vector is scaled to unit L2 norm
+    (zero vectors stay zero).
     """
-    holder: dict = {}
-
     @F.pandas_udf(ArrayType(FloatType()))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        if "enc" not in holder:
-            holder["enc"] = encoder_factory()
-        enc = holder["enc"]
+        enc = encoder_factory()
         for texts in batches:
             items = texts.fillna("").tolist()
             chunks = [np.asarray(enc(items[i:i + batch_size]), dtype=np.float32) for i in range(0, len(items), batch_size)]
