@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import MaxAbsScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from votecast.operators.meta import META_COLUMNS, MetaFeatures
 from votecast.operators.snapshots import latest_snapshot
 from votecast.operators.split import random_split, stratified_split
 from votecast.operators.tfidf import TfidfBundle
+from votecast.operators.vectors import sparse_vector
 from votecast.session import read_table, work_path
 from votecast.sources.posts import read_posts, write_csv
 from votecast.sources.prepared import prepare_posts
@@ -65,22 +65,16 @@ def publish(predictions: DataFrame, out: str, extra: list[str] | None = None) ->
 # --- the text baseline ----------------------------------------------------------------------
 
 
-def _to_sparse(size: int, entries):
-    if not entries:
-        return SparseVector(size, [], [])
-    ordered = sorted((int(e["index"]), float(e["weight"])) for e in entries)
-    return SparseVector(size, [i for i, _ in ordered], [w for _, w in ordered])
-
-
 def sparse_features(long_rows: DataFrame, ids: DataFrame, size: int, out: str = "tfidf") -> DataFrame:
     """One sparse vector per id from ``(id, index, weight)`` rows; ids without rows get zeros.
 
     Entries are gathered per document (bounded by the document's length) and turned into an ML
-    vector by a small per-row helper.
+    vector with built-in expressions.
     """
-    packed = long_rows.groupBy("id").agg(F.collect_list(F.struct("index", "weight")).alias("_e"))
-    build = F.udf(lambda e: _to_sparse(size, e), VectorUDT())
-    return ids.join(packed, "id", "left").withColumn(out, build(F.col("_e"))).drop("_e")
+    packed = long_rows.groupBy("id").agg(
+        F.collect_list(F.struct(F.col("index").cast("int").alias("index"), F.col("weight").cast("double").alias("weight"))).alias("_e")
+    )
+    return ids.join(packed, "id", "left").withColumn(out, sparse_vector(F.col("_e"), size)).drop("_e")
 
 
 @dataclass
