@@ -149,6 +149,32 @@ def run_drift_by_month(rows: DataFrame) -> DataFrame:
     ).select(RUN, "month", "count", "month_rmse", "overall_rmse", "ratio")
 
 
+# Author activity buckets: (label, smallest post count) in increasing order.
+ACTIVITY_BUCKETS = [("1", 1), ("2-5", 2), ("6-20", 6), ("21+", 21)]
+
+
+def error_by_author_activity(rows: DataFrame, author_posts: DataFrame) -> DataFrame:
+    """Count, RMSE and MAE per run and bucket of how many posts the row's author has.
+
+    ``author_posts`` holds ``(author, posts)``. Rows whose author is null or has no posts fall in
+    bucket ``unknown``. The per-author table is joined with a salted join, since a few authors
+    (placeholders, bots) hold a large share of the rows.
+    """
+    from votecast.operators.encoding import join_keyed
+
+    n = F.col("posts")
+    bucket = F.lit("unknown")
+    for label, lo in ACTIVITY_BUCKETS:
+        bucket = F.when(n >= lo, F.lit(label)).otherwise(bucket)
+    tagged = join_keyed(rows.select(RUN, "id", "author", "error"), author_posts, ["author"])
+    e = F.col("error")
+    return (
+        tagged.withColumn("activity", F.when(n.isNull(), F.lit("unknown")).otherwise(bucket))
+        .groupBy(RUN, "activity")
+        .agg(F.count(F.lit(1)).alias("count"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"))
+    )
+
+
 def approx_median_abs_error(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Sketch-based median absolute error per run and community (rank error at most 1/accuracy)."""
     return (

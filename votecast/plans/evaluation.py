@@ -63,6 +63,15 @@ def run_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.run_drift_by_month(eval_rows(spark, tables_dir))
 
 
+def error_by_author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: error by how many posts (latest snapshots) the row's author has in the posts table."""
+    from votecast.operators.snapshots import latest_snapshot
+
+    latest = latest_snapshot(read_table(spark, tables_dir, "posts"), ["id", "author"])
+    authors = latest.filter(F.col("author").isNotNull()).groupBy("author").agg(F.count(F.lit(1)).alias("posts"))
+    return ev.error_by_author_activity(eval_rows(spark, tables_dir, ["author"]), authors)
+
+
 def prediction_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Residual, absolute error and cleaned text length of every evaluation row."""
     lengths = post_text_lengths(read_table(spark, tables_dir, "posts"))
@@ -264,6 +273,20 @@ SELECT m.run_id, m.month, m.count, m.rmse AS month_rmse, o.rmse AS overall_rmse,
 FROM m JOIN o ON m.run_id = o.run_id
 """
 
+ERROR_BY_AUTHOR_ACTIVITY_SQL = """
+WITH e AS (
+  SELECT DISTINCT run_id, id, author, ups, prediction FROM run_predictions WHERE prediction IS NOT NULL
+),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_utc DESC) AS rn FROM posts) WHERE rn = 1),
+a AS (SELECT author, count(*) AS posts FROM l WHERE author IS NOT NULL GROUP BY author),
+t AS (SELECT e.run_id, CAST(e.ups AS DOUBLE) - e.prediction AS error,
+             CASE WHEN a.posts IS NULL THEN 'unknown' WHEN a.posts >= 21 THEN '21+' WHEN a.posts >= 6 THEN '6-20'
+                  WHEN a.posts >= 2 THEN '2-5' ELSE '1' END AS activity
+      FROM e LEFT JOIN a ON e.author = a.author)
+SELECT run_id, activity, count(*) AS count, sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae
+FROM t GROUP BY run_id, activity
+"""
+
 # Python's whitespace (Unicode White_Space plus U+001C-U+001F) as an RE2 class, and Python's
 # lower-casing of capital sigma at the end of a word and of dotted capital I.
 _WS = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
