@@ -172,3 +172,17 @@ def test_prepare_stream_with_bounded_repeat_horizon(spark, odd, scratch):
     S.prepare_stream(spark, src, out, ck, repeat_horizon="3650 days").awaitTermination()
     result = spark.read.parquet(out)
     assert result.count() == 5 and result.select("id", "retrieved_utc").distinct().count() == 5
+
+
+def test_interrupted_merge_leaves_previous_version(spark, odd, scratch):
+    store = PreparedStore(spark, os.path.join(scratch, "store"))
+    store.merge(odd.filter(F.col("retrieved_utc") < 1704100001))
+    before = store.read().collect()
+    # A later version whose files were written but never committed (no success marker).
+    partial = os.path.join(scratch, "store", "v=000002")
+    odd.write.parquet(partial)
+    os.remove(os.path.join(partial, "_SUCCESS"))
+    assert store.versions() == [1]
+    assert sorted(store.read().collect()) == sorted(before)
+    store.merge(odd)
+    assert store.versions()[-1] == 2 and store.read().count() == 4
