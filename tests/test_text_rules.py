@@ -120,3 +120,22 @@ def test_log_target_round_trip(spark):
     df = spark.createDataFrame([(0,), (5,), (12345,)], "u long")
     for r in df.select("u", TG.from_log(TG.to_log("u")).alias("back")).collect():
         assert r["back"] == pytest.approx(r["u"], rel=1e-12, abs=1e-12)
+
+
+def test_clean_text_laws_hold_for_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("ab Z9?!`\t\n\r\u00a0\u3000\u1680\x1c:/.") + ["http://x.y", "```", "\U0001F680", "Σ", "İ"])
+    texts = st.lists(st.lists(alphabet, max_size=30).map("".join), min_size=1, max_size=40)
+
+    @settings(max_examples=5, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "v string")
+        out = df.select(T.clean_text("v").alias("c")).select("c", T.clean_text("c").alias("c2")).collect()
+        for r in out:
+            assert r["c"] == r["c2"]
+            assert "  " not in r["c"] and r["c"] == r["c"].strip(" ")
+
+    check()
