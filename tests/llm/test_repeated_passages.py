@@ -2,7 +2,7 @@
 
 import hashlib
 
-from votecast.llm.repeated_passages import remove_repeated_passages
+from votecast.llm.repeated_passages import find_repeated_passages
 
 
 def plain(rows, window):
@@ -22,14 +22,14 @@ def plain(rows, window):
 
 def test_passages_removed_equal_those_of_all_windows(odd_docs, odd_rows, no_docs):
     for window in (20, 8):
-        got = remove_repeated_passages(odd_docs, window).collect()
+        got = find_repeated_passages(odd_docs, window).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == plain([r[:2] for r in odd_rows], window)
         assert len(got) == len(odd_rows)
-    assert remove_repeated_passages(no_docs).count() == 0
+    assert find_repeated_passages(no_docs).count() == 0
 
 
 def test_documents_of_the_test_tables(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     rows = [(r.doc_id, r.text) for r in docs.collect()]
-    got = remove_repeated_passages(docs).collect()
+    got = find_repeated_passages(docs).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in got} == plain(rows, 20)
