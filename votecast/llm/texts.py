@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from votecast.session import work_path
 
 #: Bytes of text that are worked on at once; a longer text is worked on alone.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -76,7 +76,7 @@ def _powers(base: int, length: int) -> np.ndarray:
 
 def powers(base: int, length: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i from 0 up to ``length``."""
-    return _powers(base, 1 << max(10, int(length).bit_length()))[: length + 1]
+    return _powers(base, 1 << max(20, int(length).bit_length()))[: length + 1]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from votecast.llm.texts import runs, span_hashes, text_buffer, text_slices
 from votecast.session import read_table
@@ -133,13 +132,12 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
     """All columns of ``docs`` and ``toxicity_score``: how likely each text is toxic, from 0 to 1."""
 
-    def run(columns: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(columns, "_text"):
-            scores = pa.array(model.scores(batch.column("_text")))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], names=[*batch.schema.names[:-1], "toxicity_score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])])
+        return pa.array(np.concatenate([np.zeros(0), *(model.scores(part.column("text")) for part in slices)]))
 
-    schema = StructType([*docs.schema.fields, StructField("toxicity_score", DoubleType())])
-    return docs.withColumn("_text", F.col("text").cast("string")).mapInArrow(run, schema)
+    return docs.withColumn("toxicity_score", score(F.col("text").cast("string")))
 
 
 def _held_out(doc_id: Column) -> Column:
