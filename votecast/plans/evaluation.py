@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from votecast.operators import evaluation as ev
 from votecast.operators.features import post_text_lengths
-from votecast.session import read_table
+from votecast.session import read_table, work_path
+from votecast.sources.posts import write_csv, write_jsonl
 
 PREDICTION_COLUMNS = ["run_id", "id", "community", "created_utc", "ups", "prediction"]
 QUANTILE_COLUMNS = ["prediction_alpha_0p10", "prediction_alpha_0p50", "prediction_alpha_0p90"]
@@ -28,19 +29,25 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.regression_metrics(eval_rows(spark, tables_dir)).drop("test_count")
 
 
-def holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """RMSE, MAE and test row count of every run."""
-    return ev.holdout_metrics(eval_rows(spark, tables_dir))
+def holdout_metrics(spark: SparkSession, tables_dir: str, json_path: str | None = None) -> DataFrame:
+    """RMSE, MAE and test row count of every run, also written as one JSON object per run."""
+    metrics = ev.holdout_metrics(eval_rows(spark, tables_dir))
+    write_jsonl(metrics, json_path or work_path(spark, "holdout_metrics"))
+    return metrics
 
 
-def error_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run and community: count, RMSE, MAE and the RMSE rank within the run."""
-    return ev.error_by_community(eval_rows(spark, tables_dir))
+def error_by_community(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Per run and community: count, RMSE, MAE and the RMSE rank within the run; also written as CSV."""
+    table = ev.error_by_community(eval_rows(spark, tables_dir))
+    write_csv(table, csv_path or work_path(spark, "error_by_community"))
+    return table
 
 
-def error_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run and calendar month of posting (UTC): count, RMSE, MAE."""
-    return ev.error_by_month(eval_rows(spark, tables_dir))
+def error_by_month(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Per run and calendar month of posting (UTC): count, RMSE, MAE; also written as CSV."""
+    table = ev.error_by_month(eval_rows(spark, tables_dir))
+    write_csv(table, csv_path or work_path(spark, "error_by_month"))
+    return table
 
 
 def mae_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,8 +178,6 @@ def evaluate_run(spark: SparkSession, tables_dir: str, run_id: int | None = None
     histogram, density and QQ tables as Parquet; interval coverage when the run has quantiles;
     and the top coefficients or importances when the run has weights. Returns the metrics row.
     """
-    from votecast.sources.posts import write_csv
-    from votecast.session import work_path
 
     rid = run_id if run_id is not None else latest_finished_run(spark, tables_dir)
     out = out_dir or work_path(spark, f"evaluation-{rid}")

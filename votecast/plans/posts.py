@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from votecast.plans.evaluation import CLEAN_BODY_SQL
 from votecast.session import read_table, work_path
 from votecast.sources.prepared import prepare_posts as store_prepared
 
+logger = logging.getLogger(__name__)
+
 
 def posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "posts")
@@ -63,11 +67,12 @@ def post_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_log_transform(spark: SparkSession, tables_dir: str, rejected_path: str | None = None) -> DataFrame:
     """``ln(1 + ups)`` of every distinct snapshot with a usable target.
 
-    Snapshots whose target is null or negative are written to a rejected table; their count is
-    available from that table.
+    Snapshots whose target is null or negative are written to a rejected table; their count is logged.
     """
     accepted, rejected = FT.target_log_transform(posts_table(spark, tables_dir))
-    rejected.write.mode("overwrite").parquet(rejected_path or work_path(spark, "rejected_targets"))
+    path = rejected_path or work_path(spark, "rejected_targets")
+    rejected.write.mode("overwrite").parquet(path)
+    logger.warning("%d snapshots have no usable target; see %s", spark.read.parquet(path).count(), path)
     return accepted
 
 

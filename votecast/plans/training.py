@@ -130,34 +130,44 @@ def train_baseline(spark: SparkSession, tables_dir: str, model_type: str = "ridg
     An unknown model type fails before any work starts.
     """
     MD.check_linear_type(model_type)
-    out = out_dir or default_baseline_dir(spark, tables_dir, model_type, alpha)
-    prepared = prepare_posts(spark, f"{tables_dir.rstrip('/')}/posts.parquet", f"{out}/prepared")
+    settings = (model_type, alpha, l1_ratio, use_char, max_features, max_features_char)
+    out = out_dir or default_baseline_dir(spark, tables_dir, *settings)
+    write_run_record(spark, out, {"status": "running"})
+    prepared = prepare_posts(spark, f"{tables_dir.rstrip('/')}/posts.parquet", f"{out}/prepared", refresh=True)
     rows = split_rows(labelled_latest(prepared))
-    docs = rows.select("id", F.col("body").alias("text"))
+    text = F.col("body").alias("text")
     train = rows.filter(~F.col("is_test"))
     model = fit_baseline(
-        docs.join(train.select("id"), "id", "left_semi"),
+        train.select("id", text),
         train.select("id", to_log("ups").alias("label")),
         model_type, alpha, l1_ratio, use_char, max_features, max_features_char,
     )
     model.save(f"{out}/model")
     test = rows.filter(F.col("is_test"))
-    scored = test.join(model.score(docs.join(test.select("id"), "id", "left_semi")), "id")
+    scored = test.join(model.score(test.select("id", text)), "id")
     stored = publish(scored, out)
     write_csv(coefficient_table(model), f"{out}/coefficients")
-    meta = {"run_type": run_type or model_type, "alpha": alpha, "l1_ratio": l1_ratio}
-    spark.createDataFrame([(json.dumps(meta),)], "run string").coalesce(1).write.mode("overwrite").json(f"{out}/run")
+    write_run_record(
+        spark, out, {"status": "finished", "run_type": run_type or model_type, "alpha": alpha, "l1_ratio": l1_ratio}
+    )
     rows.unpersist()
     return stored.select("id", "ups", "prediction", "prediction_log")
 
 
-def default_baseline_dir(spark: SparkSession, tables_dir: str, model_type: str = "ridge", alpha: float = 1.0) -> str:
-    """Where a text baseline of ``tables_dir`` is kept by default, under the shared checkpoint folder."""
+def write_run_record(spark: SparkSession, out: str, record: dict) -> None:
+    """Store the state of a training run; until it is ``finished`` its folder counts as incomplete."""
+    spark.createDataFrame([(json.dumps(record),)], "run string").coalesce(1).write.mode("overwrite").json(f"{out}/run")
+
+
+def default_baseline_dir(spark: SparkSession, tables_dir: str, model_type: str = "ridge", alpha: float = 1.0,
+                         l1_ratio: float = 0.5, use_char: bool = True, max_features: int = 5000,
+                         max_features_char: int | None = None) -> str:
+    """Where a text baseline is kept by default: a folder for each tables folder and all settings."""
     import hashlib
 
     from votecast.session import checkpoint_dir
 
-    key = f"{tables_dir.rstrip('/')}|{model_type}|{alpha!r}"
+    key = repr((tables_dir.rstrip("/"), model_type, alpha, l1_ratio, use_char, max_features, max_features_char))
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/votecast-baseline-{digest}"
 
@@ -167,7 +177,8 @@ def saved_baseline(spark: SparkSession, tables_dir: str) -> str:
     from votecast.session import path_exists
 
     out = default_baseline_dir(spark, tables_dir)
-    if not path_exists(spark, f"{out}/run/_SUCCESS"):
+    done = path_exists(spark, f"{out}/run/_SUCCESS") and spark.read.schema("run string").json(f"{out}/run").first()
+    if not done or json.loads(done["run"]).get("status") != "finished":
         train_baseline(spark, tables_dir, out_dir=out)
     return f"{out}/model"
 

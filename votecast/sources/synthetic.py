@@ -1,113 +1,55 @@
-"""Synthetic template posts with a heavy-tailed vote target, for smoke tests and demos.
+"""Made-up posts with a heavy-tailed vote count, for smoke tests and demos.
 
-Generation is a pure Spark job over ``spark.range(n)``: every random draw is a uniform number
-derived from a 64-bit hash of ``(seed, row, field)``, so the sample is the same on every run and
-every partitioning, and it scales to any ``n`` without a driver-side loop.
+Every draw is a hash of the seed, the row and the field, so a sample is the same on every run and for
+every partitioning, and any number of rows is made on the executors.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from votecast.schemas import POST_COLUMNS
 
-# Communities of the sample and the multiplier each applies to the vote target.
-COMMUNITIES = [
-    ("datascience", 1.0),
-    ("MachineLearning", 1.2),
-    ("learnpython", 1.6),
-    ("statistics", 0.8),
-    ("dataisbeautiful", 2.0),
-    ("AskScience", 2.5),
-]
-AUTHORS = 120
-# 2024-06-30 00:00:00 UTC: the sample's posts fall in the 90 days before it.
-BASE_EPOCH = 1719705600
-SPAN_DAYS = 90
-
-# Body templates; {t} is a topic, {n} a number, {u} a link, {e} an emoji.
-TEMPLATES = [
-    "How do I get started with {t}? Any advice is welcome.",
-    "I built a small {t} project this weekend and it works! {e}",
-    "Here is a write-up on {t} with {n} examples: {u}",
-    "Why does {t} give different results every run?",
-    "TIL that {t} can be {n} times faster with one change {e}",
-    "Question about {t}:\n```\nmodel.fit(x, y)\n```\nwhat am I missing?",
-    "Unpopular opinion: {t} is overrated. Change my mind!",
-    "Looking for feedback on my {t} notes, {n} pages so far.",
-]
-TOPICS = [
-    "gradient boosting", "linear regression", "feature engineering", "pandas", "spark",
-    "time series", "text classification", "embeddings", "data cleaning", "A/B testing",
-]
-EMOJI = ["\U0001F680", "\U0001F525", "✨", "\U0001F914"]
-
-
-def _uniform(seed: int, field: str) -> Column:
-    """A uniform number in (0, 1) from a hash of (seed, row id, field)."""
-    h = F.xxhash64(F.lit(seed), F.col("id"), F.lit(field))
-    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(2**53))
+COMMUNITIES = ["bicycles", "breadbaking", "chess", "houseplants", "nightsky", "oldmaps", "woodworking"]
+OPENINGS = ["After two years", "This morning", "For the first time", "With some help", "Against all advice"]
+DEEDS = ["I finished my", "I gave up on my", "I repaired my", "I took apart my", "I finally understood my"]
+THINGS = ["first project", "grandfather's toolbox", "weekend plan", "notebook", "favourite mistake"]
+ENDINGS = [".", "!", ". What should I do next?", ". Photos: https://photos.example/album", ".\n\nThanks to all who answered \U0001F33B"]
+#: Posts are spread over the year 2023, UTC.
+FIRST_SECOND, SECONDS = 1672531200, 365 * 86400
+#: Exponent of the votes' power law: the smaller, the heavier the tail.
+TAIL = 1.4
 
 
-def _normal(seed: int, field: str) -> Column:
-    """A standard normal draw (Box-Muller on two hashed uniforms)."""
-    u1, u2 = _uniform(seed, field + "/1"), _uniform(seed, field + "/2")
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+def _draw(seed: int, field: str) -> Column:
+    """A uniform number over 0 and up to 1 for each row."""
+    return (F.pmod(F.xxhash64(F.lit(seed), "row", F.lit(field)), F.lit(1 << 40)) + 1) / float(1 << 40)
 
 
-def _pick(options: list[str], u: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(o) for o in options]), (u * len(options)).cast("int") + 1)
+def _choice(options: list[str], seed: int, field: str) -> Column:
+    at = F.least((_draw(seed, field) * len(options)).cast("int"), F.lit(len(options) - 1))
+    return F.get(F.array(*[F.lit(option) for option in options]), at)
 
 
 def synthetic_posts(spark: SparkSession, n: int = 3000, seed: int = 1337) -> DataFrame:
-    """``n`` template posts with the posts schema and a lognormal, community-dependent target.
+    """``n`` posts with the posts schema.
 
-    ``ups = max(0, floor(base * m * author * length * noise))`` with ``base`` lognormal around
-    ``15 + m``, ``m`` the community multiplier, a mild per-author factor, a length factor
-    ``1 + len(body) / 400`` and lognormal noise.
+    Votes follow a power law. Its scale is 6, twice that for questions and three times for photos, so
+    that a model has something to find.
     """
-    names = [c for c, _ in COMMUNITIES]
-    mults = [m for _, m in COMMUNITIES]
-    rows = spark.range(n).select(F.col("id").alias("rid")).withColumn("id", F.col("rid"))
-    u_comm = _uniform(seed, "community")
-    c_idx = (u_comm * len(names)).cast("int") + 1
-    author_no = (_uniform(seed, "author") * AUTHORS).cast("int")
-    body = F.format_string(
-        "%s",
-        F.element_at(F.array(*[F.lit(t) for t in TEMPLATES]), (_uniform(seed, "template") * len(TEMPLATES)).cast("int") + 1),
-    )
-    body = F.replace(body, F.lit("{t}"), _pick(TOPICS, _uniform(seed, "topic")))
-    body = F.replace(body, F.lit("{n}"), ((_uniform(seed, "number") * 99).cast("int") + 2).cast("string"))
-    body = F.replace(body, F.lit("{u}"), F.concat(F.lit("https://example.org/post/"), F.col("rid").cast("string")))
-    body = F.replace(body, F.lit("{e}"), _pick(EMOJI, _uniform(seed, "emoji")))
-    posts = rows.select(
-        "rid",
-        F.element_at(F.array(*[F.lit(c) for c in names]), c_idx).alias("community"),
-        F.element_at(F.array(*[F.lit(m) for m in mults]), c_idx).alias("_m"),
-        author_no.alias("_a"),
-        (F.lit(BASE_EPOCH - SPAN_DAYS * 86400) + (_uniform(seed, "time") * (SPAN_DAYS * 86400)).cast("long")).alias("created_utc"),
-        body.alias("body"),
-        _normal(seed, "base").alias("_zb"),
-        _normal(seed, "noise").alias("_zn"),
-    )
-    author_factor = F.lit(1.0) + F.lit(0.2) * F.sin(F.pmod(F.col("_a"), F.lit(10)).cast("double"))
-    target = (
-        F.exp(F.log(F.lit(15.0) + F.col("_m")) + F.lit(1.1) * F.col("_zb"))
-        * F.col("_m")
-        * author_factor
-        * (F.lit(1.0) + F.length("body") / F.lit(400.0))
-        * F.exp(F.lit(0.8) * F.col("_zn"))
-    )
-    out = posts.select(
-        F.format_string("t3_%06d", F.col("rid")).alias("id"),
-        "community",
-        F.concat(F.lit("user_"), F.col("_a").cast("string")).alias("author"),
-        "created_utc",
+    body = F.concat_ws(" ", _choice(OPENINGS, seed, "opening"), _choice(DEEDS, seed, "deed"), _choice(THINGS, seed, "thing"))
+    posts = spark.range(n).withColumnRenamed("id", "row").withColumn("body", F.concat(body, _choice(ENDINGS, seed, "ending")))
+    scale = F.when(F.contains("body", F.lit("?")), 12).when(F.contains("body", F.lit("https:")), 18).otherwise(6)
+    created = FIRST_SECOND + (_draw(seed, "time") * (SECONDS - 1)).cast("long")
+    # Squaring the draw makes a few authors write most posts.
+    author = F.floor(_draw(seed, "author") ** 2 * F.lit(n / 10 + 1))
+    return posts.select(
+        F.concat(F.lit("sample_"), F.col("row")).alias("id"),
+        _choice(COMMUNITIES, seed, "community").alias("community"),
+        F.concat(F.lit("writer"), author).alias("author"),
+        created.alias("created_utc"),
         "body",
-        F.greatest(F.lit(0), F.floor(target)).cast("long").alias("ups"),
-        (F.col("created_utc") + F.lit(86400)).alias("retrieved_utc"),
-    )
-    return out.select(*POST_COLUMNS)
+        F.floor(scale * (_draw(seed, "votes") ** (-1 / TAIL) - 1)).cast("long").alias("ups"),
+        (created + 7 * 86400).alias("retrieved_utc"),
+    ).select(*POST_COLUMNS)
