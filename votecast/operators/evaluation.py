@@ -160,7 +160,7 @@ def error_by_author_activity(rows: DataFrame, author_posts: DataFrame) -> DataFr
     bucket ``unknown``. The per-author table is joined with a salted join, since a few authors
     (placeholders, bots) hold a large share of the rows.
     """
-    from votecast.operators.encoding import join_keyed
+    from votecast.operators.small_tables import join_keyed
 
     n = F.col("posts")
     bucket = F.lit("unknown")
@@ -411,17 +411,25 @@ def interval_pairs(levels: Sequence[float]) -> list[tuple[float, float]]:
     return [(lv[i], lv[-1 - i]) for i in range(len(lv) // 2)]
 
 
-def _runs_with_pairs(runs: DataFrame, available: Sequence[str]) -> dict[tuple[str, str], list[int]]:
-    rows = collect_bounded(runs.filter(F.col("quantiles").isNotNull()).select(RUN, "quantiles"))
-    if rows is None:
-        raise ValueError("too many runs with quantiles to plan interval tables")
-    pairs: dict[tuple[str, str], list[int]] = {}
-    for r in rows:
-        for lo, hi in interval_pairs(r["quantiles"]):
-            lo_c, hi_c = quantile_column(lo), quantile_column(hi)
-            if lo_c in available and hi_c in available:
-                pairs.setdefault((lo_c, hi_c), []).append(r[RUN])
-    return pairs
+def _with_bounds(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every row once per quantile pair of its run, with the pair's columns by name and by value.
+
+    Levels are paired as in ``interval_pairs``; pairs without both columns are left out.
+    """
+    levels = F.array_sort(F.array_distinct("quantiles"))
+    pairs = F.transform(levels, lambda low, i: F.struct(low.alias("low"), F.get(levels, F.size(levels) - 1 - i).alias("high")))
+    names = {side: F.translate(F.format_string("prediction_alpha_%.2f", f"pair.{side}"), ".", "p") for side in ("low", "high")}
+    stored = [c for c in rows.columns if c.startswith("prediction_alpha_")]
+    named = (
+        runs.select(RUN, F.explode(pairs).alias("pair"))
+        .filter("pair.low < pair.high")
+        .select(RUN, names["low"].alias("low_column"), names["high"].alias("high_column"))
+        .filter(F.col("low_column").isin(stored) & F.col("high_column").isin(stored))
+        .distinct()
+    )
+    values = F.create_map(*[part for c in stored for part in (F.lit(c), F.col(c).cast("double"))])
+    bounds = {out: F.try_element_at(values, F.col(c)) for out, c in (("lower", "low_column"), ("upper", "high_column"))}
+    return attach_small(rows, named, [RUN]).withColumns(bounds)
 
 
 def interval_coverage(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -429,39 +437,18 @@ def interval_coverage(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
     Equality counts as covered; a null bound counts as not covered.
     """
-    parts = []
-    for (lo_c, hi_c), run_ids in _runs_with_pairs(runs, rows.columns).items():
-        inside = (F.col(lo_c) <= F.col("ups")) & (F.col("ups") <= F.col(hi_c))
-        parts.append(
-            rows.filter(F.col(RUN).isin(run_ids))
-            .groupBy(RUN)
-            .agg(F.avg(F.when(inside, 1.0).otherwise(0.0)).alias("coverage"))
-            .select(RUN, F.lit(f"{lo_c}->{hi_c}").alias("interval"), "coverage")
-        )
-    return _union_or_empty(rows, parts, f"{RUN} bigint, interval string, coverage double")
+    inside = (F.col("lower") <= F.col("ups")) & (F.col("ups") <= F.col("upper"))
+    return (
+        _with_bounds(rows, runs)
+        .groupBy(RUN, F.concat_ws("->", "low_column", "high_column").alias("interval"))
+        .agg(F.avg(F.when(inside, 1.0).otherwise(0.0)).alias("coverage"))
+    )
 
 
 def prediction_intervals(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Named lower and upper bounds per evaluation row and quantile pair, as stored."""
-    parts = []
-    for (lo_c, hi_c), run_ids in _runs_with_pairs(runs, rows.columns).items():
-        name = f"{lo_c.replace('prediction_', '')}_to_{hi_c.replace('prediction_', '')}"
-        parts.append(
-            rows.filter(F.col(RUN).isin(run_ids)).select(
-                RUN, "id", F.lit(name).alias("interval"),
-                F.col(lo_c).alias("lower"), F.col(hi_c).alias("upper"),
-            )
-        )
-    return _union_or_empty(rows, parts, f"{RUN} bigint, id string, interval string, lower double, upper double")
-
-
-def _union_or_empty(like: DataFrame, parts: list[DataFrame], ddl: str) -> DataFrame:
-    if not parts:
-        return like.sparkSession.createDataFrame([], ddl)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    name = F.concat_ws("_to_", *[F.replace(F.col(c), F.lit("prediction_"), F.lit("")) for c in ("low_column", "high_column")])
+    return _with_bounds(rows, runs).select(RUN, "id", name.alias("interval"), "lower", "upper")
 
 
 def top_weights(weights: DataFrame, kind: str, value_alias: str, k: int = 20) -> DataFrame:

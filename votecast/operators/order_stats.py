@@ -22,13 +22,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from votecast.operators.small_tables import attach_small, materialize_small
+from votecast.operators.small_tables import attach_small, join_keyed, materialize_small
 from votecast.session import checkpoint_dir
 
 DEFAULT_ACCURACY = 10_000
 # Groups with at most this many rows are resolved exactly over their full value range.
 SMALL_GROUP_ROWS = 50_000
-SALT_BUCKETS = 32
 
 
 def _keys_or_dummy(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -83,12 +82,7 @@ def kth_values(
     if band_small:
         joined = src.select(*gkeys, *order_cols).join(band_tbl.drop("n"), gkeys)
     else:
-        # Many groups: salt the join so a group holding a large share of rows spreads out.
-        salted = src.select(*gkeys, *order_cols).withColumn(
-            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(SALT_BUCKETS))
-        )
-        replicated = band_tbl.drop("n").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-        joined = salted.join(replicated, [*gkeys, "_salt"]).drop("_salt")
+        joined = join_keyed(src.select(*gkeys, *order_cols), band_tbl.drop("n"), gkeys, "inner", order_cols)
     below = joined.groupBy(*gkeys).agg(
         F.sum(F.when(F.col(value) < F.col("_lo"), 1).otherwise(0)).alias("_below")
     )

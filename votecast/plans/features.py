@@ -17,7 +17,7 @@ from votecast.operators.meta import MetaFeatures
 from votecast.operators.snapshots import latest_snapshot
 from votecast.operators.small_tables import attach_small
 from votecast.plans.evaluation import latest_finished_run
-from votecast.session import read_table, work_path
+from votecast.session import checkpoint_dir, read_table, work_path
 
 
 def latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,8 +29,9 @@ def labelled_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_posts(spark, tables_dir).filter(usable_target("ups"))
 
 
-def run_test_and_train(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """``(test, train)`` posts of a run.
+def run_test_and_train(spark: SparkSession, tables_dir: str, run_id: int | None = None,
+                       test_columns: tuple[str, ...] = ("id", "community", "author", "ups")) -> tuple[DataFrame, DataFrame]:
+    """``(test, train)`` posts of a run, with the columns that encodings need.
 
     Test posts are the latest snapshots of the distinct ids the run scored that exist in posts;
     training posts are the latest snapshots of all other posts with a usable target.
@@ -42,15 +43,17 @@ def run_test_and_train(spark: SparkSession, tables_dir: str, run_id: int | None
         .select("id")
         .distinct()
     )
-    latest = latest_posts(spark, tables_dir)
-    test = latest.join(ids, "id", "left_semi").persist()
-    train = latest.join(ids, "id", "left_anti").filter(usable_target("ups")).persist()
-    return test, train
+    posts = read_table(spark, tables_dir, "posts")
+    test = latest_snapshot(posts, list(test_columns)).join(ids, "id", "left_semi")
+    train = latest_snapshot(posts, ["id", "community", "author", "ups"]).join(ids, "id", "left_anti")
+    return test, train.filter(usable_target("ups"))
 
 
 def post_count_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per community and per author among the latest snapshots."""
-    frame = latest_posts(spark, tables_dir).select("id", "community", "author")
+    checkpoint_dir(spark)
+    # Several passes use these narrow rows.
+    frame = latest_posts(spark, tables_dir).select("id", "community", "author").checkpoint()
     frame = EN.frequency_encode(frame, "community", "community_post_count")
     frame = EN.frequency_encode(frame, "author", "author_post_count")
     return frame.select("id", "community_post_count", "author_post_count")
@@ -65,14 +68,15 @@ def target_mean_encoding(spark: SparkSession, tables_dir: str, run_id: int | Non
     """Community and author of a run's test posts, encoded by training-post target means."""
     test, train = run_test_and_train(spark, tables_dir, run_id)
     means = EN.TargetMeans.fit(train.select("community", "author", "ups"))
-    return means.transform(test.select("id", "community", "author")).select(
+    checkpoint_dir(spark)
+    return means.transform(test.select("id", "community", "author").checkpoint()).select(
         "id", "community_target_mean", "author_target_mean"
     )
 
 
 def meta_features(spark: SparkSession, tables_dir: str, run_id: int | None = None, stats_path: str | None = None) -> DataFrame:
     """All sixteen metadata features of a run's test posts; fitted statistics are stored."""
-    test, train = run_test_and_train(spark, tables_dir, run_id)
+    test, train = run_test_and_train(spark, tables_dir, run_id, ("id", "community", "author", "created_utc", "body"))
     model = MetaFeatures.fit(train)
     model.save(stats_path or work_path(spark, "meta_stats"))
     return model.transform(test)

@@ -10,6 +10,7 @@ scalers, target statistics included) and scores the test side on the log scale
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -22,11 +23,12 @@ from votecast.functions.target import from_log, to_log, usable_target
 from votecast.operators import embeddings as EM
 from votecast.operators import evaluation as EV
 from votecast.operators import models as MD
-from votecast.operators.hashed import HashedFeatures
+from votecast.operators.boosting import BoostedTrees
+from votecast.operators.hashed import UNIGRAM_BUCKETS, HashedFeatures
 from votecast.operators.linear import DenseLinearModel
 from votecast.operators.meta import META_COLUMNS, MetaFeatures
 from votecast.operators.snapshots import latest_snapshot
-from votecast.operators.split import random_split, stratified_split
+from votecast.operators.split import share_split, stratified_split
 from votecast.operators.tfidf import TfidfBundle
 from votecast.operators.vectors import sparse_vector
 from votecast.session import read_table, work_path
@@ -293,9 +295,9 @@ def train_embedding_trees(spark: SparkSession, tables_dir: str, n_trees: int = 6
     return stored.select("id", "ups", "prediction", "prediction_log")
 
 
-def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 60, learning_rate: float = 0.25,
-               quantiles: tuple[float, ...] = (0.1, 0.5, 0.9), quantile_rounds: int = 10,
-               quantile_learning_rate: float = 0.1, max_depth: int = 5, quantile_depth: int = 3,
+def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 300, learning_rate: float = 0.05,
+               quantiles: tuple[float, ...] = (0.1, 0.5, 0.9), quantile_rounds: int = 200,
+               quantile_learning_rate: float = 0.01, max_depth: int = 5, quantile_depth: int = 3,
                quantile_min_rows: int = 50, out_dir: str | None = None) -> DataFrame:
     """Mean boosted-tree model plus one pinball-loss model per quantile level.
 
@@ -304,44 +306,43 @@ def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 60, learning
     """
     out = out_dir or work_path(spark, "gbdt")
     design, names, meta_model = embedding_design(spark, tables_dir, require_vectors=False)
-    data = _tree_frame(design).withColumn("is_train", ~F.col("is_test"))
-    mean = MD.gbt_regressor("vec", "label", n_trees, learning_rate, max_depth).fit(data.filter(F.col("is_train")))
-    scored = mean.transform(data)
-    qb = MD.QuantileBoosting(quantiles, quantile_rounds, quantile_learning_rate, quantile_depth, quantile_min_rows)
-    scored = qb.fit_predict(scored, "vec", "label", "is_train")
-    qcols = [MD.quantile_column(q) for q in quantiles]
-    test = scored.filter(~F.col("is_train")).withColumn("prediction", from_log("prediction_log"))
-    for c in qcols:
-        test = test.withColumn(c, from_log(c))
-    stored = publish(test, out, qcols)
+    data = _tree_frame(design)
+    train = data.filter(~F.col("is_test")).select("vec", "label").checkpoint()
+    mean = MD.gbt_regressor("vec", "label", n_trees, learning_rate, max_depth)
+    bounds = BoostedTrees(quantiles, quantile_rounds, quantile_learning_rate, quantile_depth, quantile_min_rows)
+    with ThreadPoolExecutor(2) as fits:
+        mean_fit, bounds_fit = fits.submit(mean.fit, train), fits.submit(bounds.fit, train, "vec")
+        mean, bounds = mean_fit.result(), bounds_fit.result()
+    test = bounds.predict(mean.transform(data.filter(F.col("is_test"))), "vec")
+    test = test.withColumns({c: from_log(c) for c in bounds.columns}).withColumn("prediction", from_log("prediction_log"))
+    stored = publish(test, out, bounds.columns)
     write_csv(spark.createDataFrame(MD.importance_rows(mean, names), "feature string, importance double"),
               f"{out}/importances")
     runs = spark.createDataFrame([(0, list(quantiles))], "run_id long, quantiles array<double>")
     pairs = EV.prediction_intervals(stored.withColumn("run_id", F.lit(0).cast("long")), runs)
     pairs.drop("run_id").write.mode("overwrite").parquet(f"{out}/intervals")
     mean.write().overwrite().save(f"{out}/model/mean")
-    qb.save(f"{out}/model/quantiles")
+    bounds.save(spark, f"{out}/model/quantiles")
     if meta_model is not None:
         meta_model.save(f"{out}/model/meta_stats")
     design.unpersist()
-    return stored.select("id", "ups", "prediction", "prediction_log", *qcols)
+    return stored.select("id", "ups", "prediction", "prediction_log", *bounds.columns)
 
 
 def quantile_gbdt(spark: SparkSession, tables_dir: str, levels: tuple[float, ...] = (0.1, 0.5, 0.9),
-                  n_rounds: int = 10, learning_rate: float = 0.1, max_depth: int = 3, min_rows: int = 50,
+                  n_rounds: int = 200, learning_rate: float = 0.01, max_depth: int = 3, min_rows: int = 50,
                   sort: bool = False) -> DataFrame:
     """One pinball-loss boosted model per level on the vector values; ``(id, level, prediction)``."""
     design, names, _ = embedding_design(spark, tables_dir, with_meta=False)
     if not names:
         raise ValueError("no usable embedding vectors to train on")
-    data = _tree_frame(design).withColumn("is_train", ~F.col("is_test"))
-    qb = MD.QuantileBoosting(levels, n_rounds, learning_rate, max_depth, min_rows)
-    scored = qb.fit_predict(data, "vec", "label", "is_train").filter(~F.col("is_train"))
-    qcols = [MD.quantile_column(q) for q in levels]
+    data = _tree_frame(design).select("id", "vec", "label", "is_test")
+    model = BoostedTrees(levels, n_rounds, learning_rate, max_depth, min_rows)
+    scored = model.fit(data.filter(~F.col("is_test")), "vec").predict(data.filter(F.col("is_test")), "vec")
     if sort:
-        scored = MD.sort_quantiles(scored, qcols)
+        scored = MD.sort_quantiles(scored, model.columns)
     stacked = F.array(*[F.struct(F.lit(float(q)).alias("level"), from_log(c).alias("prediction"))
-                        for q, c in zip(levels, qcols)])
+                        for q, c in zip(levels, model.columns)])
     return scored.select("id", F.explode(stacked).alias("s")).select("id", "s.level", "s.prediction")
 
 
@@ -349,28 +350,25 @@ def quantile_gbdt(spark: SparkSession, tables_dir: str, levels: tuple[float, ...
 
 
 def train_hashed_gbt(spark: SparkSession, tables_dir: str, input_path: str | None = None,
-                     unigram_buckets: int = 1024, max_depth: int = 6, n_rounds: int = 80,
-                     test_fraction: float = 0.2, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+                     unigram_buckets: int = UNIGRAM_BUCKETS, max_depth: int = 6, n_rounds: int = 80,
+                     learning_rate: float = 0.1, min_rows: int = 1, test_fraction: float = 0.2, seed: int = 42,
+                     out_dir: str | None = None) -> DataFrame:
     """Boosted trees on the hashed feature table with a seeded random split by post id.
 
     Saves the model (overwriting), metrics as JSON and a sample of up to 2,000 test predictions
-    as CSV. MLlib bins every feature of every row, so the tree model uses a smaller hashed space
-    than the 32,768-bucket feature table by default; pass ``unigram_buckets`` to change it.
+    as CSV.
     """
     out = out_dir or work_path(spark, "hashed_gbt")
     raw = read_posts(spark, input_path or f"{tables_dir.rstrip('/')}/posts.parquet")
-    table = HashedFeatures(unigram_buckets=unigram_buckets).fit(raw).transform(raw)
-    table = table.filter(F.col("label").isNotNull() & (F.col("label") >= 0))
-    table = random_split(table, test_fraction, seed).na.fill(0, ["hour", "weekday", "length"])
+    table = HashedFeatures(unigram_buckets=unigram_buckets).fit(raw).transform(raw).filter(usable_target("label"))
     assembler = VectorAssembler(
         inputCols=["tfidf_unigram", "tfidf_bigram", "hour", "weekday", "length"], outputCol="features"
     )
-    data = assembler.transform(table).withColumn("label_d", F.col("label").cast("double")).persist()
-    gbt = MD.gbt_regressor("features", "label_d", n_rounds, 0.2, max_depth, min_rows=1, feature_fraction=1.0, seed=seed)
-    gbt.setPredictionCol("prediction")
-    model = gbt.fit(data.filter(~F.col("is_test")))
-    model.write().overwrite().save(f"{out}/model")
-    preds = model.transform(data.filter(F.col("is_test"))).select("id", "label", "prediction")
+    rows = assembler.transform(table.na.fill(0, ["hour", "weekday", "length"])).select("id", "label", "features")
+    data = share_split(rows.persist(), test_fraction, seed)
+    model = BoostedTrees((None,), n_rounds, learning_rate, max_depth, min_rows).fit(data.filter(~F.col("is_test")))
+    model.save(spark, f"{out}/model")
+    preds = model.predict(data.filter(F.col("is_test"))).select("id", "label", "prediction")
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
     stored = spark.read.parquet(f"{out}/predictions")
     metrics = stored.agg(
@@ -380,6 +378,6 @@ def train_hashed_gbt(spark: SparkSession, tables_dir: str, input_path: str | Non
     )
     metrics.coalesce(1).write.mode("overwrite").json(f"{out}/metrics")
     write_csv(stored.orderBy("id").limit(2000).select("id", "prediction", "label"), f"{out}/sample")
-    data.unpersist()
+    rows.unpersist()
     return stored
 
