@@ -85,6 +85,8 @@ def test_average_ensemble_aligns_on_id(spark):
     )
     out = {r["id"]: r["prediction"] for r in ev.average_ensemble(ev.evaluation_rows(df), [1, 2]).collect()}
     assert out == {"b": 2.5, "c": 3.5}
+    table = spark.createDataFrame([(1,), (2,), (7,)], "run_id long")
+    assert {r["id"]: r["prediction"] for r in ev.average_ensemble(ev.evaluation_rows(df), table).collect()} == out
     with pytest.raises(ValueError):
         ev.average_ensemble(ev.evaluation_rows(df), [99])
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from votecast.functions.stats import normal_density, with_normal_quantile
 from votecast.functions.time import month_bucket
 from votecast.operators.order_stats import exact_median, rank_within_groups
-from votecast.operators.small_tables import attach_small, collect_bounded
+from votecast.operators.small_tables import attach_small
 
 RUN = "run_id"
 
@@ -483,26 +483,21 @@ def run_leaderboard(runs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def default_ensemble_runs(runs: DataFrame, seed: int = 42) -> list[int]:
-    """Finished runs with ``seed`` that were fitted on the log target."""
-    rows = collect_bounded(
-        runs.filter(
-            (F.col("status") == "finished") & (F.col("seed") == seed) & F.col("log1p_target")
-        ).select(RUN)
-    )
-    if rows is None:
-        raise ValueError("too many runs to ensemble")
-    return sorted(r[RUN] for r in rows)
+def default_ensemble_runs(runs: DataFrame, seed: int = 42) -> DataFrame:
+    """``run_id`` of the finished runs with ``seed`` that were fitted on the log target."""
+    return runs.filter((F.col("status") == "finished") & (F.col("seed") == seed) & F.col("log1p_target")).select(RUN)
 
 
-def average_ensemble(rows: DataFrame, run_ids: Sequence[int]) -> DataFrame:
-    """Unweighted mean prediction per post over ``run_ids``, for posts every used run scored.
+def average_ensemble(rows: DataFrame, run_ids: Sequence[int] | DataFrame) -> DataFrame:
+    """Unweighted mean prediction per post over ``run_ids`` (a list or a table), for posts every used run scored.
 
     Runs without evaluation rows are skipped; the job fails when none is left.
     """
-    chosen = rows.filter(F.col(RUN).isin(list(run_ids)))
-    present = collect_bounded(chosen.select(RUN).distinct(), max(len(run_ids), 1))
-    used = len(present or [])
+    if isinstance(run_ids, DataFrame):
+        chosen = attach_small(rows, run_ids.distinct(), [RUN], "left_semi")
+    else:
+        chosen = rows.filter(F.col(RUN).isin(list(run_ids)))
+    used = chosen.select(RUN).distinct().count()
     if used == 0:
         raise ValueError("no run among the requested ones has evaluation rows to ensemble")
     return (

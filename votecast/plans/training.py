@@ -4,7 +4,8 @@ and publish predictions, weights, metrics and the fitted model under an output f
 Every job works on the latest snapshot of each post with a usable target (not null, at least 0),
 splits it with the exact-size stratified split, fits on the training side only (vocabularies,
 scalers, target statistics included) and scores the test side on the log scale
-``ln(1 + ups)``; ``prediction = exp(prediction_log) - 1`` is not clipped.
+``ln(1 + ups)``; ``prediction = exp(prediction_log) - 1`` is not clipped. With ``log_target=False`` a
+model is fitted on the plain vote count instead, and ``prediction_log`` is null.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from votecast.functions.target import from_log, to_log, usable_target
+from votecast.functions.target import from_log, model_label, usable_target, with_votes
 from votecast.operators import embeddings as EM
 from votecast.operators import evaluation as EV
 from votecast.operators import models as MD
@@ -86,54 +87,61 @@ class BaselineModel:
     bundle: TfidfBundle
     pipeline: PipelineModel
     size: int
+    log_target: bool = True
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` has ``id`` and cleaned ``text``; adds ``prediction_log`` and ``prediction``."""
         feats = sparse_features(self.bundle.transform(docs), docs.select("id"), self.size)
-        scored = self.pipeline.transform(feats)
-        return scored.select("id", "prediction_log").withColumn("prediction", from_log("prediction_log"))
+        return with_votes(self.pipeline.transform(feats).select("id", "prediction_log"), self.log_target)
 
     def save(self, path: str) -> None:
         self.bundle.save(f"{path}/vocabulary")
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        target = self.bundle.word.sparkSession.createDataFrame([(self.log_target,)], "log_target boolean")
+        target.coalesce(1).write.mode("overwrite").json(f"{path}/target")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BaselineModel":
         bundle = TfidfBundle.load(spark, f"{path}/vocabulary")
         pipeline = PipelineModel.load(f"{path}/pipeline")
-        return cls(bundle, pipeline, pipeline.stages[-1].numFeatures)
+        log_target = spark.read.schema("log_target boolean").json(f"{path}/target").first()[0]
+        return cls(bundle, pipeline, pipeline.stages[-1].numFeatures, log_target)
 
 
 def fit_baseline(train_docs: DataFrame, labels: DataFrame, model_type: str = "ridge", alpha: float = 1.0,
                  l1_ratio: float = 0.5, use_char: bool = True, max_features: int = 5000,
-                 max_features_char: int | None = None) -> BaselineModel:
-    """Fit vocabularies, scaler and linear model on training documents (``id, text``) and labels."""
+                 max_features_char: int | None = None, log_target: bool = True, **text_settings) -> BaselineModel:
+    """Fit vocabularies, scaler and linear model on training documents (``id, text``) and labels.
+
+    ``text_settings`` are further settings of ``TfidfBundle.fit``; ``log_target`` says what the labels are.
+    """
     MD.check_linear_type(model_type)
     bundle = TfidfBundle.fit(train_docs, use_char=use_char, max_features=max_features,
-                             max_features_char=max_features_char)
+                             max_features_char=max_features_char, **text_settings)
     size = bundle.size()
     feats = sparse_features(bundle.transform(train_docs), train_docs.select("id"), size)
     data = feats.join(labels, "id").persist()
     scaler = MaxAbsScaler(inputCol="tfidf", outputCol="features").fit(data)
     lr = MD.linear_regression(scaler.transform(data), "features", "label", model_type, alpha, l1_ratio)
     data.unpersist()
-    return BaselineModel(bundle, PipelineModel(stages=[scaler, lr]), size)
+    return BaselineModel(bundle, PipelineModel(stages=[scaler, lr]), size, log_target)
 
 
 def train_baseline(spark: SparkSession, tables_dir: str, model_type: str = "ridge", alpha: float = 1.0,
                    l1_ratio: float = 0.5, out_dir: str | None = None, use_char: bool = True,
                    max_features: int = 5000, max_features_char: int | None = None,
-                   run_type: str | None = None) -> DataFrame:
+                   run_type: str | None = None, log_target: bool = True, **text_settings) -> DataFrame:
     """Train the TF-IDF text baseline and score the held-out posts.
 
     Writes the prepared posts, predictions, coefficient table (CSV), metrics (JSON) and the
     fitted model with its vocabulary under ``out_dir`` (default: a folder per tables folder under
     the shared checkpoint folder); the run record is written last and marks the output complete.
-    An unknown model type fails before any work starts.
+    An unknown model type fails before any work starts. ``text_settings`` are further settings of
+    ``TfidfBundle.fit``: ``stop_words``, ``min_df``, ``ngram_max`` and ``char_range``.
     """
     MD.check_linear_type(model_type)
     settings = (model_type, alpha, l1_ratio, use_char, max_features, max_features_char)
-    out = out_dir or default_baseline_dir(spark, tables_dir, *settings)
+    out = out_dir or default_baseline_dir(spark, tables_dir, *settings, log_target, **text_settings)
     write_run_record(spark, out, {"status": "running"})
     prepared = prepare_posts(spark, f"{tables_dir.rstrip('/')}/posts.parquet", f"{out}/prepared", refresh=True)
     rows = split_rows(labelled_latest(prepared))
@@ -141,8 +149,8 @@ def train_baseline(spark: SparkSession, tables_dir: str, model_type: str = "ridg
     train = rows.filter(~F.col("is_test"))
     model = fit_baseline(
         train.select("id", text),
-        train.select("id", to_log("ups").alias("label")),
-        model_type, alpha, l1_ratio, use_char, max_features, max_features_char,
+        train.select("id", model_label("ups", log_target).alias("label")),
+        model_type, alpha, l1_ratio, use_char, max_features, max_features_char, log_target, **text_settings,
     )
     model.save(f"{out}/model")
     test = rows.filter(F.col("is_test"))
@@ -163,13 +171,14 @@ def write_run_record(spark: SparkSession, out: str, record: dict) -> None:
 
 def default_baseline_dir(spark: SparkSession, tables_dir: str, model_type: str = "ridge", alpha: float = 1.0,
                          l1_ratio: float = 0.5, use_char: bool = True, max_features: int = 5000,
-                         max_features_char: int | None = None) -> str:
+                         max_features_char: int | None = None, log_target: bool = True, **text_settings) -> str:
     """Where a text baseline is kept by default: a folder for each tables folder and all settings."""
     import hashlib
 
     from votecast.session import checkpoint_dir
 
-    key = repr((tables_dir.rstrip("/"), model_type, alpha, l1_ratio, use_char, max_features, max_features_char))
+    key = repr((tables_dir.rstrip("/"), model_type, alpha, l1_ratio, use_char, max_features, max_features_char,
+                log_target, sorted(text_settings.items())))
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/votecast-baseline-{digest}"
 
@@ -253,17 +262,15 @@ def embedding_design(spark: SparkSession, tables_dir: str, with_meta: bool = Tru
 
 
 def train_embedding_linear(spark: SparkSession, tables_dir: str, alpha: float = 0.1, l1_ratio: float = 0.1,
-                           out_dir: str | None = None) -> DataFrame:
+                           out_dir: str | None = None, log_target: bool = True) -> DataFrame:
     """Elastic net on vectors plus metadata features; falls back to the text baseline without vectors."""
     out = out_dir or work_path(spark, "embed_linear")
     design, names, meta_model = embedding_design(spark, tables_dir)
     if not names:
-        return train_baseline(spark, tables_dir, out_dir=out, run_type="baseline_fallback")
-    train = design.filter(~F.col("is_test")).withColumn("label", to_log("ups"))
+        return train_baseline(spark, tables_dir, out_dir=out, run_type="baseline_fallback", log_target=log_target)
+    train = design.filter(~F.col("is_test")).withColumn("label", model_label("ups", log_target))
     model = DenseLinearModel.fit(train, "features", "label", "elasticnet", alpha, l1_ratio, names)
-    scored = design.filter(F.col("is_test")).withColumn("prediction_log", model.predict("features")).withColumn(
-        "prediction", from_log("prediction_log")
-    )
+    scored = with_votes(design.filter(F.col("is_test")).withColumn("prediction_log", model.predict("features")), log_target)
     stored = publish(scored, out)
     write_csv(spark.createDataFrame(model.coefficient_rows(), "feature string, coefficient double"), f"{out}/coefficients")
     model.save(f"{out}/model/linear", spark)
@@ -272,20 +279,20 @@ def train_embedding_linear(spark: SparkSession, tables_dir: str, alpha: float =
     return stored.select("id", "ups", "prediction", "prediction_log")
 
 
-def _tree_frame(design: DataFrame) -> DataFrame:
-    return design.withColumn("vec", array_to_vector("features")).withColumn("label", to_log("ups"))
+def _tree_frame(design: DataFrame, log_target: bool = True) -> DataFrame:
+    return design.withColumn("vec", array_to_vector("features")).withColumn("label", model_label("ups", log_target))
 
 
 def train_embedding_trees(spark: SparkSession, tables_dir: str, n_trees: int = 60, learning_rate: float = 0.2,
-                          max_depth: int = 5, out_dir: str | None = None) -> DataFrame:
+                          max_depth: int = 5, out_dir: str | None = None, log_target: bool = True) -> DataFrame:
     """Boosted regression trees (squared loss) on vectors plus metadata features."""
     out = out_dir or work_path(spark, "embed_trees")
     design, names, meta_model = embedding_design(spark, tables_dir)
     if not names:
         raise ValueError("no usable embedding vectors to train on")
-    data = _tree_frame(design)
+    data = _tree_frame(design, log_target)
     model = MD.gbt_regressor("vec", "label", n_trees, learning_rate, max_depth).fit(data.filter(~F.col("is_test")))
-    scored = model.transform(data.filter(F.col("is_test"))).withColumn("prediction", from_log("prediction_log"))
+    scored = with_votes(model.transform(data.filter(F.col("is_test"))), log_target)
     stored = publish(scored, out)
     write_csv(spark.createDataFrame(MD.importance_rows(model, names), "feature string, importance double"),
               f"{out}/importances")
@@ -298,7 +305,7 @@ def train_embedding_trees(spark: SparkSession, tables_dir: str, n_trees: int = 6
 def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 300, learning_rate: float = 0.05,
                quantiles: tuple[float, ...] = (0.1, 0.5, 0.9), quantile_rounds: int = 200,
                quantile_learning_rate: float = 0.01, max_depth: int = 5, quantile_depth: int = 3,
-               quantile_min_rows: int = 50, out_dir: str | None = None) -> DataFrame:
+               quantile_min_rows: int = 50, out_dir: str | None = None, log_target: bool = True) -> DataFrame:
     """Mean boosted-tree model plus one pinball-loss model per quantile level.
 
     Rows without vectors are used with metadata features only when no vector exists at all.
@@ -306,15 +313,14 @@ def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 300, learnin
     """
     out = out_dir or work_path(spark, "gbdt")
     design, names, meta_model = embedding_design(spark, tables_dir, require_vectors=False)
-    data = _tree_frame(design)
+    data = _tree_frame(design, log_target)
     train = data.filter(~F.col("is_test")).select("vec", "label").checkpoint()
     mean = MD.gbt_regressor("vec", "label", n_trees, learning_rate, max_depth)
     bounds = BoostedTrees(quantiles, quantile_rounds, quantile_learning_rate, quantile_depth, quantile_min_rows)
     with ThreadPoolExecutor(2) as fits:
         mean_fit, bounds_fit = fits.submit(mean.fit, train), fits.submit(bounds.fit, train, "vec")
         mean, bounds = mean_fit.result(), bounds_fit.result()
-    test = bounds.predict(mean.transform(data.filter(F.col("is_test"))), "vec")
-    test = test.withColumns({c: from_log(c) for c in bounds.columns}).withColumn("prediction", from_log("prediction_log"))
+    test = with_votes(bounds.predict(mean.transform(data.filter(F.col("is_test"))), "vec"), log_target, bounds.columns)
     stored = publish(test, out, bounds.columns)
     write_csv(spark.createDataFrame(MD.importance_rows(mean, names), "feature string, importance double"),
               f"{out}/importances")
