@@ -2,21 +2,42 @@
 
 import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from votecast.llm.source_mixing import in_mixed_order, mix_sources, pfair_period, quotas
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.dictionaries(st.text("abc", min_size=1, max_size=3), st.floats(0.01, 100), min_size=1, max_size=12))
-def test_every_source_keeps_within_a_block_of_its_share(weights):
-    slots = quotas(weights, 128)
-    given_slots = pfair_period(slots)
-    assert sum(slots.values()) == 128 and sorted(s for g in given_slots.values() for s in g) == list(range(128))
-    for source, own in given_slots.items():
-        for t in range(129):
-            assert abs(sum(s < t for s in own) - t * slots[source] / 128) < 1
+from votecast.llm.source_mixing import in_mixed_order, mix_sources, schedule
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.floats(0.01, 100), st.integers(1, 300)), min_size=1, max_size=12))
+def test_every_source_keeps_within_a_block_of_its_share(sources):
+    weights, blocks = (np.array(column) for column in zip(*sources))
+    slots = schedule(blocks, weights)
+    assert sorted(slots) == list(range(blocks.sum()))
+    flow, at = np.zeros(len(blocks)), 0
+    given_slots = np.split(slots, np.cumsum(blocks)[:-1])
+    for slot in range(blocks.sum()):
+        assert all(abs((own < slot).sum() - share) < 1 + 1e-5 for own, share in zip(given_slots, flow))
+        left = 1.0
+        while left > 1e-9 and (active := flow < blocks - 1e-9).any():
+            rates = np.where(active, weights, 0) / weights[active].sum()
+            step = min(left, ((blocks - flow)[active] / rates[active]).min())
+            flow, left = flow + rates * step, left - step
+
+
+def test_weights_hold_among_many_sources():
+    for n in (10, 200, 3000):
+        weights = np.array([0.5] + [0.5 / (n - 1)] * (n - 1))
+        blocks = np.array([20_000] + [20_000 // (n - 1) + 1] * (n - 1))
+        large = np.sort(schedule(blocks, weights)[:20_000])
+        assert (np.abs(large / 2 - np.arange(20_000)) <= 1).all()
+
+
+def test_any_number_of_sources(spark):
+    docs = spark.range(1200).selectExpr("id AS doc_id", "concat('s', id % 400) AS source", "100L AS mix_chars")
+    got = mix_sources(docs, block_chars=100).collect()
+    assert sorted(r.mix_slot for r in got) == list(range(1200))
 
 
 def test_shares_hold_until_a_source_runs_out(spark):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import heapq
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,63 +14,47 @@ from votecast.session import read_table
 
 #: Characters of a block, the unit that is scheduled.
 BLOCK_CHARS = 1 << 16
-#: Slots after which the schedule repeats; weights are rounded to multiples of 1 / PERIOD.
-PERIOD = 1024
-#: Sources at most; more need grouping first. It bounds the schedule, which the driver makes.
-MAX_SOURCES = 256
+#: Blocks whose slots are in one row of the schedule.
+ROW_BLOCKS = 1024
 #: Documents of a source that are numbered together, about.
 BUCKET_DOCS = 1000
 
 
-def quotas(weights: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots of each source in a period: its share, rounded so that all sum to ``period``; one at least."""
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {source: weight / total * spare for source, weight in weights.items()}
-    slots = {source: 1 + int(share) for source, share in exact.items()}
-    by_rest = sorted(exact, key=lambda source: (int(exact[source]) - exact[source], source))
-    for source in by_rest[: period - sum(slots.values())]:
-        slots[source] += 1
-    return slots
-
-
-def pfair_period(slots: Mapping[str, int]) -> dict[str, list[int]]:
-    """The slots of a period that each source gets.
+def schedule(blocks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The slot of every block, source after source, by Pfair scheduling.
 
-    The k-th of a source's n blocks is released at floor(k * period / n) and due by
-    ceil((k + 1) * period / n), counted from 0. Each slot goes to the released block that is due first,
-    so that no source is ever a whole block ahead of its share or behind it.
+    In an even flow, all sources with blocks left advance at once, by their weights. A block is released in
+    the slot in which the flow begins it and due when the flow has passed it: at k / w and (k + 1) / w for
+    a source of share w, as long as no source has run out. Each slot goes to the released block that is due
+    first, so that no source is ever a whole block ahead of the flow or behind it.
     """
-    period = sum(slots.values())
-    releases = sorted((k * period // n, -(-(k + 1) * period // n), source) for source, n in slots.items() for k in range(n))
-    ready: list[tuple[int, str]] = []
-    given: dict[str, list[int]] = {source: [] for source in slots}
-    at = 0
-    for slot in range(period):
-        while at < len(releases) and releases[at][0] <= slot:
-            heapq.heappush(ready, releases[at][1:])
-            at += 1
-        given[heapq.heappop(ready)[1]].append(slot)
-    return given
-
-
-def schedule(blocks: Mapping[str, int], weights: Mapping[str, float], period: int = PERIOD) -> list[tuple]:
-    """Rows ``source, first_block, end_block, first_slot, slots``, by which blocks find their slots.
-
-    When a source has no blocks left, the others share its weight from the next period on. A row covers
-    the blocks of one source between two such changes; ``slots`` are its slots in each period.
-    """
-    done, first_slot, rows = dict.fromkeys(blocks, 0), 0, []
-    while active := [source for source in sorted(blocks) if done[source] < blocks[source]]:
-        share = quotas({source: weights[source] for source in active}, period)
-        given = pfair_period(share)
-        periods = min(-(-(blocks[source] - done[source]) // share[source]) for source in active)
-        for source in active:
-            end = min(blocks[source], done[source] + periods * share[source])
-            rows.append((source, done[source], end, first_slot, given[source]))
-            done[source] = end
-        first_slot += periods * period
-    return rows
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    ended, done = ends[order], np.append(0, np.cumsum(blocks[order]))
+    rate = np.cumsum(weights[order][::-1])[::-1]
+
+    def slots_at(time: np.ndarray) -> np.ndarray:
+        """Blocks that the flow has passed at a time; rounded, as sums of shares are not exact."""
+        over = np.searchsorted(ended, time)
+        return np.round(done[over] + time * rate[over], 6)
+
+    owner = np.repeat(np.arange(len(blocks)), blocks)
+    k = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    release = np.floor(slots_at(k / weights[owner]))
+    by_due = np.argsort(np.ceil(slots_at((k + 1) / weights[owner])), kind="stable")
+    rank = np.empty_like(by_due)
+    rank[by_due] = np.arange(len(by_due))
+    by_release = np.argsort(release, kind="stable")
+    waiting = zip(release[by_release].tolist(), rank[by_release].tolist())
+    following = next(waiting, None)
+    ready: list[int] = []
+    slots = np.empty_like(by_due)
+    for slot in range(len(slots)):
+        while following and (following[0] <= slot or not ready):
+            heapq.heappush(ready, following[1])
+            following = next(waiting, None)
+        slots[by_due[heapq.heappop(ready)]] = slot
+    return slots
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -82,17 +68,19 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
 
     Within a source, documents are shuffled by a hash of ``doc_id`` and cut into blocks of ``block_chars``.
     Null sources form one source. A document longer than a block fills several. Sources that ``weights`` does
-    not name, or names with 0, weigh as little as can be. An empty table gives no rows.
+    not name, or names with 0, weigh as little as can be. An empty table gives no rows. The driver makes the
+    schedule, a number for each block.
     """
     spark = docs.sparkSession
     name, size = F.coalesce(F.col("source").cast("string"), F.lit("")), F.greatest(F.coalesce("mix_chars", F.lit(0)), F.lit(1)).cast("long")
     sized = docs.withColumns({"_source": name, "_size": size, "_hash": F.xxhash64("doc_id")})
-    totals = sized.groupBy("_source").agg(F.count("*").alias("n"), F.sum("_size").alias("chars")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group small ones first")
-    target = {row._source: max((weights or {}).get(row._source, 0.0), 1e-9) if weights else row.chars**0.5 for row in totals}
-    rows = schedule({row._source: -(-row.chars // block_chars) for row in totals}, target)
-    plan = F.broadcast(spark.createDataFrame(rows, "_source string, _first long, _end long, _first_slot long, _slots array<int>"))
+    totals = sized.groupBy("_source").agg(F.count("*").alias("n"), F.sum("_size").alias("chars")).orderBy("_source").collect()
+    target = [max(weights.get(row._source, 0.0), 1e-9) if weights else row.chars**0.5 for row in totals]
+    blocks = np.array([-(-row.chars // block_chars) for row in totals], dtype=np.int64)
+    given = np.split(schedule(blocks, np.array(target, dtype=np.float64)), np.cumsum(blocks)[:-1]) if totals else []
+    rows = [(row._source, at // ROW_BLOCKS, own[at : at + ROW_BLOCKS]) for row, own in zip(totals, given) for at in range(0, len(own), ROW_BLOCKS)]
+    columns = zip(("_source", "_row", "_slots"), zip(*rows) if rows else [[]] * 3, (pa.string(), pa.int64(), pa.list_(pa.int64())))
+    plan = F.broadcast(spark.createDataFrame(pa.table({name: pa.array(values, kind) for name, values, kind in columns})))
     buckets = F.broadcast(spark.createDataFrame([(row._source, row.n // BUCKET_DOCS + 1) for row in totals], "_source string, _buckets long"))
 
     dealt = sized.join(buckets, "_source").withColumn("_bucket", F.pmod("_hash", "_buckets")).drop("_buckets")
@@ -106,10 +94,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
         .withColumn("mix_start", F.col("_before") + F.col("_inside"))
         .withColumn("mix_block", F.floor(F.col("mix_start") / block_chars))
     )
-    since, count = F.col("mix_block") - F.col("_first"), F.size("_slots")
-    slot = F.col("_first_slot") + F.floor(since / count) * PERIOD + F.get("_slots", F.pmod(since, count).cast("int"))
+    row, slot = F.floor(F.col("mix_block") / ROW_BLOCKS), F.get("_slots", F.pmod("mix_block", F.lit(ROW_BLOCKS)).cast("int"))
     return (
-        placed.alias("p").join(plan.alias("q"), (F.col("p._source") == F.col("q._source")) & F.col("mix_block").between(F.col("_first"), F.col("_end") - 1))
+        placed.alias("p").join(plan.alias("q"), (F.col("p._source") == F.col("q._source")) & (row == F.col("_row")))
         .select(*[F.col(f"p.`{c}`") for c in docs.columns], "mix_block", slot.alias("mix_slot"), "mix_start")
     )
 
