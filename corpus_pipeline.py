@@ -40,8 +40,8 @@ def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents into sequences of tokens, related ones together."""
-    return pack_documents(docs)
+    """Pack the documents into sequences of tokens along the mix of sources, related ones of a stretch together."""
+    return pack_documents(docs, keep_order=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline works on what the one before it kept."""
 
+import random
+
 import corpus_pipeline
 from votecast.llm.texts import stored
 
@@ -13,3 +15,14 @@ def test_stages(spark, tables_dir, odd_docs, no_docs):
             rows = docs.count()
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, tables_dir)
         assert packed.select("doc_id").distinct().count() == rows
+
+
+def test_sequences_follow_the_mixed_order(spark):
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices("river stone cloud metal glass".split(), k=rng.choice([9, 9, 9, 1500])))) for i in rng.sample(range(6000), 6000)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").repartition(7), "mixed")
+    place = {r.doc_id: i for i, r in enumerate(docs.orderBy("_metadata.file_name", "_metadata.row_index").collect())}
+    packed = corpus_pipeline.packing(spark, docs, "").orderBy("sequence_id", "offset").collect()
+    got = list(dict.fromkeys(r.doc_id for r in packed))
+    assert len(got) == 6000
+    assert max(abs(place[doc_id] - i) for i, doc_id in enumerate(got)) < 700

@@ -55,12 +55,12 @@ def _tokenize(docs: DataFrame, ranks_path: str, window: int) -> DataFrame:
                 sums.append([zlib.crc32(ids[i : i + window]) for i in range(0, full, window)])
                 rests.append(ids[full:].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(sums, pa.list_(pa.int64())), pa.array(rests, pa.binary())],
-                names=["doc_id", "doc_tokens", "full", "rest"],
+                [*(batch.column(c) for c in ("doc_id", "file", "row")), pa.array(counts, pa.int64()), pa.array(sums, pa.list_(pa.int64())), pa.array(rests, pa.binary())],
+                names=["doc_id", "file", "row", "doc_tokens", "full", "rest"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, doc_tokens long, full array<long>, rest binary"
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "file", "row").mapInArrow(
+        run, "doc_id long, file string, row long, doc_tokens long, full array<long>, rest binary"
     )
 
 
@@ -108,7 +108,7 @@ def _with_main_token(rests: DataFrame, idf: np.ndarray, mean: float) -> DataFram
                 main.append(int(tokens[weights.argmax()]) if len(tokens) else -1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(main, pa.int64())], names=[*batch.schema.names, "main"])
 
-    return rests.mapInArrow(run, "doc_id long, doc_tokens long, full array<long>, rest binary, main long")
+    return rests.mapInArrow(run, "doc_id long, file string, row long, doc_tokens long, full array<long>, rest binary, main long")
 
 
 class ShardIndex:
@@ -186,7 +186,7 @@ class Packer:
 
 
 def pack_documents(
-    docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW, shard_docs: int = SHARD_DOCS
+    docs: DataFrame, ranks_path: str | None = None, window: int = WINDOW, shard_docs: int = SHARD_DOCS, keep_order: bool = False
 ) -> DataFrame:
     """Pack every document's tokens, each document ended by id 0, into sequences of ``window`` tokens.
 
@@ -195,6 +195,10 @@ def pack_documents(
     seed's window is filled with its unused neighbours, best first; one that does not fit is cut, and
     its remaining tokens seed the next window. Only the last window of each task can stay part empty.
 
+    With ``keep_order``, the shards are runs of the order in which ``docs`` is stored, and ``sequence_id``
+    rises along it, so that a mix of sources lasts: a document moves within its shard only. ``docs`` must
+    then come straight from files, whose names and row numbers give the order.
+
     Returns a row for each piece: ``doc_id``, ``start`` in its document, ``length``, ``ids_crc32`` (of
     the ids as little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset``
     in the sequence. Null and empty texts give a piece of one token, rows that repeat are packed each,
@@ -202,12 +206,24 @@ def pack_documents(
     byte-level vocabulary in the folder that TOKENIZER_DIR names.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    rests = stored(_tokenize(docs, ranks_path, window), "tokens")
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")] if keep_order else [F.lit(None).cast("string"), F.lit(None).cast("long")]
+    placed = docs.select("doc_id", "text", place[0].alias("file"), place[1].alias("row"))
+    rests = stored(_tokenize(placed, ranks_path, window), "tokens")
     idf, mean = _idf(rests, byte_bpe(ranks_path).n_vocab)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, TaskContext.get().partitionId() << 33)
-        waiting: list[tuple[int, int, np.ndarray]] = []
+        waiting: list[tuple[int, int, np.ndarray, list[int]]] = []
+
+        def packed(shard: list[tuple[int, int, np.ndarray, list[int]]]) -> pa.RecordBatch:
+            """Pack a shard, first the windows that its long documents fill alone."""
+            alone = Packer(window, packer.sequence)
+            for doc_id, doc_tokens, _, sums in shard:
+                alone.full_windows(doc_id, doc_tokens, sums)
+            packer.sequence = alone.sequence
+            packer.pieces = alone.pieces + packer.pieces
+            packer.shard([doc[:3] for doc in shard], idf, mean)
+            return pieces()
 
         def pieces() -> pa.RecordBatch:
             """Finished pieces; those of the open window wait."""
@@ -220,24 +236,23 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names=names)
 
         for batch in batches:
-            alone = Packer(window, packer.sequence)
-            for doc_id, doc_tokens, sums in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_tokens", "full"))):
-                alone.full_windows(doc_id, doc_tokens, sums)
-            packer.sequence = alone.sequence
-            packer.pieces = alone.pieces + packer.pieces
-            waiting += zip(batch.column("doc_id").to_pylist(), batch.column("doc_tokens").to_pylist(), _ids(batch.column("rest")))
+            ids, tokens, sums = (batch.column(c).to_pylist() for c in ("doc_id", "doc_tokens", "full"))
+            waiting += zip(ids, tokens, _ids(batch.column("rest")), sums)
             while len(waiting) >= shard_docs:
-                packer.shard(waiting[:shard_docs], idf, mean)
+                yield packed(waiting[:shard_docs])
                 waiting = waiting[shard_docs:]
-                yield pieces()
-        packer.shard(waiting, idf, mean)
+        yield packed(waiting)
         if packer.used:
             packer.close()
         yield pieces()
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = _with_main_token(rests, idf, mean).repartitionByRange(parts, "main", "doc_id")
-    return ordered.sortWithinPartitions("main", "doc_id").mapInArrow(run, PIECES)
+    if keep_order:  # part numbers of more digits come later
+        order = [F.length("file"), F.col("file"), F.col("row")]
+        ordered = rests.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    else:
+        ordered = _with_main_token(rests, idf, mean).repartitionByRange(parts, "main", "doc_id").sortWithinPartitions("main", "doc_id")
+    return ordered.mapInArrow(run, PIECES)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
