@@ -44,7 +44,7 @@ def test_index_scores_equal_the_formula():
     rng = np.random.default_rng(3)
     docs = [rng.integers(0, 50, size=n).astype(np.uint32) for n in (0, 5, 40, 80)]
     idf = rng.random(60)
-    got = ShardIndex(docs, idf, 30.0).scores(np.array([3, 3, 7, 59], dtype=np.uint32))
+    got = ShardIndex([np.unique(doc, return_counts=True) for doc in docs], idf, 30.0).scores(np.array([3, 3, 7, 59], dtype=np.uint32))
     for doc, score in zip(docs, got):
         want = 0.0
         for token in (3, 7, 59):
@@ -63,3 +63,14 @@ def test_windows_join_texts_with_shared_words(spark):
         by_sequence[r.sequence_id].add(r.doc_id)
     same = [a % 4 == b % 4 for docs in by_sequence.values() for a in docs for b in docs if a < b]
     assert sum(same) > 0.6 * len(same)
+
+
+def test_whole_texts_count_not_only_what_follows_their_full_windows(spark):
+    rng = random.Random(6)
+    topics = [[f"{name}{i}" for i in range(80)] for name in ("river", "stone", "cloud", "metal")]
+    rows = [(i, " ".join(rng.choices(topics[i % 4], k=40)) + " the" * rng.randrange(70, 130)) for i in range(400)]
+    by_sequence = defaultdict(set)
+    for r in pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), window=64).collect():
+        by_sequence[r.sequence_id].add(r.doc_id)
+    same = [a % 4 == b % 4 for docs in by_sequence.values() for a in docs for b in docs if a < b]
+    assert sum(same) > 0.6 * len(same)

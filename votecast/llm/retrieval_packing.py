@@ -28,6 +28,7 @@ END_OF_TEXT = "<|endoftext|>"
 #: How the vocabulary's makers split text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+TOKENS = "doc_id long, file string, row long, doc_tokens long, full array<long>, rest binary, terms binary, counts binary"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -42,34 +43,41 @@ def byte_bpe(ranks_path: str) -> tiktoken.Encoding:
 
 
 def _tokenize(docs: DataFrame, ranks_path: str, window: int) -> DataFrame:
-    """Per document its token count, the checksum of each full window, and the ids after the last one."""
+    """Per document its token count, the checksum of each full window, and the ids after the last one.
+
+    ``terms`` are the distinct ids of the whole document, and ``counts`` says how often each comes up.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_bpe(ranks_path).encode_to_numpy
         for batch in text_slices(batches):
-            counts, sums, rests = [], [], []
+            lengths, sums, rests, terms, counts = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 ids = np.append(encode(text or "", allowed_special="all"), 0).astype("<u4")
                 full = len(ids) - len(ids) % window
-                counts.append(len(ids))
+                lengths.append(len(ids))
                 sums.append([zlib.crc32(ids[i : i + window]) for i in range(0, full, window)])
                 rests.append(ids[full:].tobytes())
+                distinct, frequency = np.unique(ids, return_counts=True)
+                terms.append(distinct.tobytes())
+                counts.append(frequency.astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "file", "row")), pa.array(counts, pa.int64()), pa.array(sums, pa.list_(pa.int64())), pa.array(rests, pa.binary())],
-                names=["doc_id", "file", "row", "doc_tokens", "full", "rest"],
+                [
+                    *(batch.column(c) for c in ("doc_id", "file", "row")),
+                    pa.array(lengths, pa.int64()), pa.array(sums, pa.list_(pa.int64())), *(pa.array(x, pa.binary()) for x in (rests, terms, counts)),
+                ],
+                names=[field.split()[0] for field in TOKENS.split(", ")],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "file", "row").mapInArrow(
-        run, "doc_id long, file string, row long, doc_tokens long, full array<long>, rest binary"
-    )
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "file", "row").mapInArrow(run, TOKENS)
 
 
 def _ids(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(value, dtype="<u4") for value in column.to_pylist()]
 
 
-def _idf(rests: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
-    """BM25's inverse document frequency of every token over all rests, and their mean length.
+def _idf(tokenized: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
+    """BM25's inverse document frequency of every token over all documents, and their mean length.
 
     The tokenizer bounds the vocabulary, so the counts that reach the driver have a fixed size.
     """
@@ -77,15 +85,15 @@ def _idf(rests: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, docs, tokens = np.zeros(vocabulary + 2, dtype=np.int64), 0, 0
         for batch in batches:
-            for ids in _ids(batch.column("rest")):
-                seen[np.unique(ids)] += 1
-                docs, tokens = docs + 1, tokens + len(ids)
+            for terms, length in zip(_ids(batch.column("terms")), batch.column("doc_tokens").to_pylist()):
+                seen[terms] += 1
+                docs, tokens = docs + 1, tokens + length
         seen[-2:] = docs, tokens
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["token", "n"])
 
     counts = np.zeros(vocabulary + 2)
-    for token, n in rests.select("rest").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n")).collect():
+    for token, n in tokenized.select("terms", "doc_tokens").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n")).collect():
         counts[token] = n
     docs, tokens = counts[-2:]
     frequency = counts[:-2]
@@ -96,31 +104,29 @@ def _weights(frequency: np.ndarray, length: np.ndarray | float, idf: np.ndarray,
     return idf * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * length / mean))
 
 
-def _with_main_token(rests: DataFrame, idf: np.ndarray, mean: float) -> DataFrame:
-    """Add ``main``: the token with the largest BM25 weight in each rest, -1 if it has none."""
+def _with_main_token(tokenized: DataFrame, idf: np.ndarray, mean: float) -> DataFrame:
+    """Add ``main``: the token with the largest BM25 weight in each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             main = []
-            for ids in _ids(batch.column("rest")):
-                tokens, frequency = np.unique(ids, return_counts=True)
-                weights = _weights(frequency, len(ids), idf[tokens], mean)
-                main.append(int(tokens[weights.argmax()]) if len(tokens) else -1)
+            for terms, counts in zip(_ids(batch.column("terms")), _ids(batch.column("counts"))):
+                main.append(int(terms[_weights(counts, counts.sum(), idf[terms], mean).argmax()]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(main, pa.int64())], names=[*batch.schema.names, "main"])
 
-    return rests.mapInArrow(run, "doc_id long, file string, row long, doc_tokens long, full array<long>, rest binary, main long")
+    return tokenized.mapInArrow(run, f"{TOKENS}, main long")
 
 
 class ShardIndex:
-    """An inverted BM25 index of a few hundred token arrays."""
+    """An inverted BM25 index of a few hundred documents, each given by its distinct tokens and their counts."""
 
-    def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean: float):
+    def __init__(self, docs: list[tuple[np.ndarray, np.ndarray]], idf: np.ndarray, mean: float):
         self.size = len(docs)
-        lengths = np.array([len(ids) for ids in docs], dtype=np.int64)
-        owner = np.repeat(np.arange(self.size), lengths)
-        keys = (np.concatenate(docs) if docs else np.zeros(0, np.uint32)).astype(np.int64) * self.size + owner
-        pairs, frequency = np.unique(keys, return_counts=True)
-        tokens, self.doc = np.divmod(pairs, max(self.size, 1))
+        lengths = np.array([counts.sum() for _, counts in docs], dtype=np.int64)
+        owner = np.repeat(np.arange(self.size), [len(terms) for terms, _ in docs])
+        tokens, frequency = (np.concatenate(part).astype(np.int64) for part in zip(*docs)) if docs else np.zeros((2, 0), np.int64)
+        order = np.argsort(tokens, kind="stable")
+        tokens, frequency, self.doc = tokens[order], frequency[order], owner[order]
         self.weight = _weights(frequency, lengths[self.doc], idf[tokens], mean)
         self.tokens, first = np.unique(tokens, return_index=True)
         self.first = np.append(first, len(tokens))
@@ -167,15 +173,18 @@ class Packer:
             self.pieces[at] = (*self.pieces[at][:5], self.sequence, self.pieces[at][6])
         self.sequence, self.used = self.sequence + 1, 0
 
-    def shard(self, docs: list[tuple[int, int, np.ndarray]], idf: np.ndarray, mean: float) -> None:
-        """Pack a shard: each seed's window takes the seed's unused neighbours, best first."""
-        index = ShardIndex([ids for _, _, ids in docs], idf, mean)
-        left = [ids for _, _, ids in docs]
+    def shard(self, docs: list[tuple], idf: np.ndarray, mean: float) -> None:
+        """Pack a shard of ``doc_id, doc_tokens, rest, terms, counts``.
+
+        Each seed's window takes the seed's unused neighbours, best first.
+        """
+        index = ShardIndex([doc[3:5] for doc in docs], idf, mean)
+        left = [doc[2] for doc in docs]
         unused = np.array([len(ids) > 0 for ids in left], dtype=bool)
         seed = 0
         while unused.any():
             seed = seed if unused[seed] else int(unused.argmax())
-            scores = np.where(unused, index.scores(docs[seed][2]), -1.0)
+            scores = np.where(unused, index.scores(docs[seed][3]), -1.0)
             scores[seed] = np.inf
             for at in np.argsort(-scores, kind="stable")[: unused.sum()]:
                 left[at] = self.add(docs[at][0], docs[at][1], left[at])
@@ -190,9 +199,9 @@ def pack_documents(
 ) -> DataFrame:
     """Pack every document's tokens, each document ended by id 0, into sequences of ``window`` tokens.
 
-    A document first fills windows of its own. Its rest is packed with others: all rests are ordered
-    by the token that marks them most, and each run of ``shard_docs`` gets an inverted BM25 index. A
-    seed's window is filled with its unused neighbours, best first; one that does not fit is cut, and
+    A document first fills windows of its own. Its rest is packed with others: documents are ordered
+    by the token that marks them most, and each run of ``shard_docs`` gets an inverted BM25 index of
+    their whole texts. Neighbours in other runs are not looked for. A seed's window is filled with its unused neighbours, best first; one that does not fit is cut, and
     its remaining tokens seed the next window. Only the last window of each task can stay part empty.
 
     With ``keep_order``, the shards are runs of the order in which ``docs`` is stored, and ``sequence_id``
@@ -208,21 +217,21 @@ def pack_documents(
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
     place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")] if keep_order else [F.lit(None).cast("string"), F.lit(None).cast("long")]
     placed = docs.select("doc_id", "text", place[0].alias("file"), place[1].alias("row"))
-    rests = stored(_tokenize(placed, ranks_path, window), "tokens")
-    idf, mean = _idf(rests, byte_bpe(ranks_path).n_vocab)
+    tokenized = stored(_tokenize(placed, ranks_path, window), "tokens")
+    idf, mean = _idf(tokenized, byte_bpe(ranks_path).n_vocab)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(window, TaskContext.get().partitionId() << 33)
-        waiting: list[tuple[int, int, np.ndarray, list[int]]] = []
+        waiting: list[tuple] = []
 
-        def packed(shard: list[tuple[int, int, np.ndarray, list[int]]]) -> pa.RecordBatch:
+        def packed(shard: list[tuple]) -> pa.RecordBatch:
             """Pack a shard, first the windows that its long documents fill alone."""
             alone = Packer(window, packer.sequence)
-            for doc_id, doc_tokens, _, sums in shard:
+            for doc_id, doc_tokens, _, _, _, sums in shard:
                 alone.full_windows(doc_id, doc_tokens, sums)
             packer.sequence = alone.sequence
             packer.pieces = alone.pieces + packer.pieces
-            packer.shard([doc[:3] for doc in shard], idf, mean)
+            packer.shard(shard, idf, mean)
             return pieces()
 
         def pieces() -> pa.RecordBatch:
@@ -237,7 +246,7 @@ def pack_documents(
 
         for batch in batches:
             ids, tokens, sums = (batch.column(c).to_pylist() for c in ("doc_id", "doc_tokens", "full"))
-            waiting += zip(ids, tokens, _ids(batch.column("rest")), sums)
+            waiting += zip(ids, tokens, *(_ids(batch.column(c)) for c in ("rest", "terms", "counts")), sums)
             while len(waiting) >= shard_docs:
                 yield packed(waiting[:shard_docs])
                 waiting = waiting[shard_docs:]
@@ -249,9 +258,9 @@ def pack_documents(
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if keep_order:  # part numbers of more digits come later
         order = [F.length("file"), F.col("file"), F.col("row")]
-        ordered = rests.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        ordered = tokenized.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     else:
-        ordered = _with_main_token(rests, idf, mean).repartitionByRange(parts, "main", "doc_id").sortWithinPartitions("main", "doc_id")
+        ordered = _with_main_token(tokenized, idf, mean).repartitionByRange(parts, "main", "doc_id").sortWithinPartitions("main", "doc_id")
     return ordered.mapInArrow(run, PIECES)
 
 
