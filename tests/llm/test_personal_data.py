@@ -29,6 +29,15 @@ def test_checks_and_context():
     assert kinds("call 555 010 9999") == ["local_phone"] and kinds("order 555 010 9999") == []
 
 
+def test_account_numbers_end_where_their_country_ends_them():
+    number = "DE89 3704 0044 0532 0130 00"
+    for after in ("", " BIC COBADEFFXXX", " 2024", " A", "A", ".", " GB82 WEST 1234 5698 7654 32"):
+        spans = [s[1:3] for s in find_spans(f"IBAN {number}{after}") if s[0] == "iban"]
+        assert spans[0] == (5, 5 + len(number)) and len(spans) == 1 + ("GB82" in after)
+    assert [s[0] for s in find_spans(f"REF AB12 {number}")] == ["iban"]
+    assert find_spans("IBAN DE89 3704 0044 0532 0130 01 BIC COBADEFFXXX") == []
+
+
 def test_long_runs_take_linear_time():
     for text in ("a" * 300_000, "1" * 300_000, "1." * 200_000, "a@" * 100_000, "+" + "1 " * 200_000, "A" * 300_000):
         find_spans(text)

@@ -20,10 +20,20 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _DIGITS = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]{2,5}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9])")
 _WORD = re.compile(r"[a-z]+")
 
+#: Countries by the length of their account numbers, those that use the form without being registered included.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GF GP GQ GR IT KM MC MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_CHARS = {country: chars for chars, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+
 #: Words within ``CONTEXT_CHARS`` before a span that make its kind likelier, and words that speak against it.
 CONTEXT = {
     "email": {"mail", "email", "contact", "write"},
@@ -68,6 +78,18 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, each as long as its country has them, whatever follows."""
+    found = _IBAN.search(text)
+    while found:
+        chars = [at for at in range(*found.span()) if text[at] != " "][: IBAN_CHARS.get(found[0][:2], 0)]
+        end = found.start() + 4
+        if len(chars) == IBAN_CHARS.get(found[0][:2]) and mod97("".join(text[at] for at in chars)):
+            end = chars[-1] + 1
+            yield found.start(), end
+        found = _IBAN.search(text, end)
+
+
 def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans that have the form of their kind and pass its check."""
     for start, end in _emails(text):
@@ -84,10 +106,8 @@ def _proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in _PHONE.finditer(text):
             if 9 <= sum(c.isdigit() for c in m[0]) <= 15:
                 yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        code = m[0].replace(" ", "")
-        if len(code) <= 34 and mod97(code):
-            yield "iban", m.start(), m.end()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _LOCAL_PHONE.finditer(text):
         yield "local_phone", m.start(), m.end()
 
