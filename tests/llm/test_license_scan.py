@@ -1,5 +1,7 @@
 """License notices are found whole or nearly whole, and nowhere else."""
 
+import random
+
 from votecast.llm.license_scan import NOTICES, scan_licenses
 
 
@@ -13,6 +15,14 @@ def test_every_notice_is_found_and_clean_text_is_not(spark, odd_docs, no_docs):
     assert scan_licenses(no_docs).count() == 0
 
 
+def test_a_short_notice_is_found_next_to_any_words(spark):
+    rng = random.Random(4)
+    notice, near = "Licensed under the MIT License", lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(6))
+    texts = [text for _ in range(300) for text in (f"{near()} {notice}", f"{notice} {near()}", f"{near()} {notice} {near()}")]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("license = 'MIT'")
+    assert found.count() == len(texts)
+
+
 def test_a_notice_needs_most_of_its_words(spark):
     name, notice = next(n for n in NOTICES if n[0] == "BSD")
     words = notice.split()

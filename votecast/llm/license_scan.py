@@ -32,8 +32,8 @@ NOTICES = [
 ]
 SHINGLE_WORDS = 5
 LEAST_CONTAINMENT = 0.8
-#: Shingles of a window, and hash functions. A notice of one shingle shares two windows with its
-#: neighbours; a hash misses both with probability 1/3, all eight with 0.00015. Longer ones hold whole windows.
+#: Shingles of a window, and hash functions. These come in pairs of opposite orders: of two shingles, each
+#: is the smallest in one order of every pair, so that no shingle of a notice is missed.
 WINDOW_SHINGLES = 2
 BANDS = 8
 
@@ -57,13 +57,14 @@ def _once(value: Column, name: str) -> Column:
 def _windows(df: DataFrame) -> DataFrame:
     """A row for each window of ``hashes``: its place and the smallest hash under each of the bands.
 
-    Each band orders hashes by their exclusive or with its own constant. Windows overlap in all but one
-    shingle; a text of one shingle has a window of one.
+    Each band orders hashes by their exclusive or with its own constant; the constant's complement turns the
+    order round. Windows overlap in all but one shingle; a text of one shingle has a window of one.
     """
     last = F.greatest(F.size("hashes") - WINDOW_SHINGLES, F.lit(0))
     placed = df.where(F.size("hashes") > 0).withColumn("at", F.explode(F.sequence(F.lit(0), last)))
     inside = [F.get("hashes", F.col("at") + k) for k in range(WINDOW_SHINGLES)]
-    constants = [(0x9E3779B97F4A7C15 * (band + 1)) % (1 << 64) - (1 << 63) for band in range(BANDS)]
+    orders = [(0x9E3779B97F4A7C15 * (pair + 1)) % (1 << 64) - (1 << 63) for pair in range(BANDS // 2)]
+    constants = [constant for order in orders for constant in (order, ~order)]
     return placed.withColumns(
         {f"band{i}": F.least(*[x.bitwiseXOR(F.lit(c)) for x in inside]).bitwiseXOR(F.lit(c)) for i, c in enumerate(constants)}
     )
