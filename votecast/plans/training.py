@@ -14,8 +14,7 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import MaxAbsScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +28,9 @@ from votecast.operators.hashed import UNIGRAM_BUCKETS, HashedFeatures
 from votecast.operators.linear import DenseLinearModel
 from votecast.operators.meta import META_COLUMNS, MetaFeatures
 from votecast.operators.snapshots import latest_snapshot
+from votecast.operators.sparse_linear import fit_sparse_linear
 from votecast.operators.split import share_split, stratified_split
-from votecast.operators.tfidf import TfidfBundle
+from votecast.operators.tfidf import CHAR_PREFIX, TfidfBundle
 from votecast.operators.vectors import sparse_vector
 from votecast.session import read_table, work_path
 from votecast.sources.posts import read_posts, write_csv
@@ -82,49 +82,50 @@ def sparse_features(long_rows: DataFrame, ids: DataFrame, size: int, out: str =
 
 @dataclass
 class BaselineModel:
-    """A fitted text baseline: TF-IDF vocabularies, max-abs scaler and linear model."""
+    """A fitted text baseline: TF-IDF vocabularies whose terms carry their scale and coefficient."""
 
     bundle: TfidfBundle
-    pipeline: PipelineModel
-    size: int
+    intercept: float
     log_target: bool = True
 
+    def contributions(self, docs: DataFrame) -> DataFrame:
+        """``(id, feature, contribution)``: what each term of a document adds to its prediction."""
+        share = (F.col("weight") * F.col("coefficient") / F.col("scale")).alias("contribution")
+        words = self.bundle.weighted_words(docs).select("id", F.col("ngram").alias("feature"), share)
+        if self.bundle.char is None:
+            return words
+        name = F.concat(F.lit(CHAR_PREFIX), F.col("gram")).alias("feature")
+        return words.unionByName(self.bundle.weighted_chars(docs).select("id", name, share))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` has ``id`` and cleaned ``text``; adds ``prediction_log`` and ``prediction``."""
-        feats = sparse_features(self.bundle.transform(docs), docs.select("id"), self.size)
-        return with_votes(self.pipeline.transform(feats).select("id", "prediction_log"), self.log_target)
+        sums = self.contributions(docs).groupBy("id").agg(F.sum("contribution").alias("_sum"))
+        value = F.coalesce(F.col("_sum"), F.lit(0.0)) + F.lit(self.intercept)
+        return with_votes(docs.select("id").join(sums, "id", "left").select("id", value.alias("prediction_log")), self.log_target)
 
     def save(self, path: str) -> None:
         self.bundle.save(f"{path}/vocabulary")
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        target = self.bundle.word.sparkSession.createDataFrame([(self.log_target,)], "log_target boolean")
-        target.coalesce(1).write.mode("overwrite").json(f"{path}/target")
+        model = self.bundle.word.sparkSession.createDataFrame([(self.intercept, self.log_target)], "intercept double, log_target boolean")
+        model.coalesce(1).write.mode("overwrite").json(f"{path}/linear")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BaselineModel":
         bundle = TfidfBundle.load(spark, f"{path}/vocabulary")
-        pipeline = PipelineModel.load(f"{path}/pipeline")
-        log_target = spark.read.schema("log_target boolean").json(f"{path}/target").first()[0]
-        return cls(bundle, pipeline, pipeline.stages[-1].numFeatures, log_target)
+        return cls(bundle, *spark.read.schema("intercept double, log_target boolean").json(f"{path}/linear").first())
 
 
 def fit_baseline(train_docs: DataFrame, labels: DataFrame, model_type: str = "ridge", alpha: float = 1.0,
                  l1_ratio: float = 0.5, use_char: bool = True, max_features: int = 5000,
                  max_features_char: int | None = None, log_target: bool = True, **text_settings) -> BaselineModel:
-    """Fit vocabularies, scaler and linear model on training documents (``id, text``) and labels.
+    """Fit vocabularies, scales and linear model on training documents (``id, text``) and labels.
 
     ``text_settings`` are further settings of ``TfidfBundle.fit``; ``log_target`` says what the labels are.
     """
     MD.check_linear_type(model_type)
     bundle = TfidfBundle.fit(train_docs, use_char=use_char, max_features=max_features,
                              max_features_char=max_features_char, **text_settings)
-    size = bundle.size()
-    feats = sparse_features(bundle.transform(train_docs), train_docs.select("id"), size)
-    data = feats.join(labels, "id").persist()
-    scaler = MaxAbsScaler(inputCol="tfidf", outputCol="features").fit(data)
-    lr = MD.linear_regression(scaler.transform(data), "features", "label", model_type, alpha, l1_ratio)
-    data.unpersist()
-    return BaselineModel(bundle, PipelineModel(stages=[scaler, lr]), size, log_target)
+    coefficients, intercept = fit_sparse_linear(bundle.transform(train_docs), labels, model_type, alpha, l1_ratio)
+    return BaselineModel(bundle.with_columns_of(coefficients), intercept, log_target)
 
 
 def train_baseline(spark: SparkSession, tables_dir: str, model_type: str = "ridge", alpha: float = 1.0,
@@ -196,12 +197,7 @@ def saved_baseline(spark: SparkSession, tables_dir: str) -> str:
 
 def coefficient_table(model: BaselineModel) -> DataFrame:
     """``(feature, coefficient)`` of the linear model in the scaled feature space."""
-    lr = model.pipeline.stages[-1]
-    spark = model.bundle.word.sparkSession
-    coefs = lr.coefficients.toArray()
-    rows = [(i, float(c)) for i, c in enumerate(coefs)]
-    table = spark.createDataFrame(rows, "index int, coefficient double")
-    return model.bundle.feature_names().join(table, "index").select("feature", "coefficient")
+    return model.bundle.feature_names("coefficient").select("feature", "coefficient")
 
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
@@ -357,7 +353,7 @@ def quantile_gbdt(spark: SparkSession, tables_dir: str, levels: tuple[float, ...
 
 def train_hashed_gbt(spark: SparkSession, tables_dir: str, input_path: str | None = None,
                      unigram_buckets: int = UNIGRAM_BUCKETS, max_depth: int = 6, n_rounds: int = 80,
-                     learning_rate: float = 0.1, min_rows: int = 1, test_fraction: float = 0.2, seed: int = 42,
+                     learning_rate: float = 0.1, min_rows: int = 20, test_fraction: float = 0.2, seed: int = 42,
                      out_dir: str | None = None) -> DataFrame:
     """Boosted trees on the hashed feature table with a seeded random split by post id.
 

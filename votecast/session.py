@@ -67,3 +67,17 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def write_stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Write ``df`` to the shared working folder and read it back, which cuts its lineage; also its path."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def remove_stored(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``write_stored`` made in this run, once nothing reads it any more."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
