@@ -16,8 +16,8 @@ DEFAULT_ENCODER = "mini-encoder-v1"
 DIM = 32
 
 
-def usable_vectors(embeddings: DataFrame, model: str = DEFAULT_ENCODER, dim: int = DIM) -> DataFrame:
-    """``(id, embedding)``: one ``model`` vector per post with exactly ``dim`` non-null values.
+def usable_vectors(embeddings: DataFrame, model: str = DEFAULT_ENCODER, dim: int = DIM, extra: Sequence[str] = ()) -> DataFrame:
+    """``(id, embedding)`` and ``extra`` columns: one ``model`` vector per post with exactly ``dim`` non-null values.
 
     Rows equal in ``(id, model)`` are copies, so repeats collapse to one row.
     """
@@ -29,7 +29,7 @@ def usable_vectors(embeddings: DataFrame, model: str = DEFAULT_ENCODER, dim: int
             & (F.size(vec) == F.lit(dim))
             & F.forall(vec, lambda x: x.isNotNull())
         )
-        .select("id", "embedding")
+        .select("id", "embedding", *extra)
         .dropDuplicates(["id"])
     )
 
