@@ -132,3 +132,26 @@ def test_approx_median_is_the_lower_middle_for_small_groups(spark):
     for g in range(30):
         errs = sorted(abs(0 - p) for _, c, _, _, p in data if c == f"c{g}")
         assert got[f"c{g}"] == pytest.approx(errs[(len(errs) - 1) // 2])
+
+
+def test_equal_lengths_share_a_bucket(spark):
+    frame = rows(spark, [0, 0, 0, 10], [1.0, 2.0, 3.0, 4.0])
+    ids = [r["id"] for r in frame.orderBy("prediction").collect()]
+    lengths = spark.createDataFrame(list(zip(ids, [5, 5, 5, 9])), "id string, text_length int")
+    out = {r["bucket"]: r for r in ev.error_by_length_quantile(frame, lengths, 2).collect()}
+    assert {b: (r["min_length"], r["max_length"], r["count"], r["median_abs_error"]) for b, r in out.items()} == {
+        1: (5, 5, 3, 2.0), 2: (9, 9, 1, 6.0)}
+
+
+def test_interval_offset_is_an_older_posts_score(spark):
+    """Run 1 has older scores -2, -1, 0 and 3, so its offset is 3; run 2 has too few older posts."""
+    data = [(1, f"old{i}", i, ups, 10.0, 14.0) for i, ups in enumerate((12, 11, 14, 17))]
+    data += [(1, f"new{i}", 50 + i, ups, 20.0, 30.0) for i, ups in enumerate((16, 25, 33))] + [(1, "undated", None, 99, 5.0, 4.0)]
+    data += [(2, "a", 1, 5, 1.0, 2.0), (2, "b", 2, 5, 1.0, 2.0)]
+    frame = spark.createDataFrame(data, "run_id long, id string, created_utc long, ups long, lo double, hi double")
+    intervals, offsets = ev.calibrated_intervals(frame, "lo", "hi")
+    assert {r["id"]: (r["lower"], r["upper"]) for r in intervals.collect()} == {
+        **{f"new{i}": (17.0, 33.0) for i in range(3)}, "undated": (2.0, 7.0), "b": (None, None)}
+    found = {r["run_id"]: r for r in offsets.collect()}
+    assert (found[1]["offset"], found[1]["coverage_before"], found[1]["coverage_after"]) == (3.0, 0.25, 0.5)
+    assert found[2]["offset"] is None

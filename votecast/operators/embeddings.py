@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from votecast.functions.text import clean_text
 from votecast.operators.small_tables import attach_small
 
 DEFAULT_ENCODER = "mini-encoder-v1"
@@ -73,6 +74,25 @@ def max_abs_scale(frame: DataFrame, col: str = "embedding", out: str = "scaled",
     return scaled.drop("_m")
 
 
+class EncoderUnavailable(RuntimeError):
+    """An encoder cannot be created where texts are encoded, so the caller may choose another way."""
+
+
+def require_encoder(spark: SparkSession, encoder_factory: Callable[[], Callable[[list[str]], np.ndarray]]) -> None:
+    """Raise ``EncoderUnavailable`` if an encoder cannot be created and used in a task; tried on one text."""
+
+    def attempt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for _ in batches:
+            try:
+                encoder_factory()(["text"])
+            except Exception as error:
+                yield pd.DataFrame({"problem": [f"{type(error).__name__}: {error}"]})
+
+    problem = spark.range(1).repartition(1).mapInPandas(attempt, "problem string").first()
+    if problem:
+        raise EncoderUnavailable(problem["problem"])
+
+
 def embed_texts(
     frame: DataFrame,
     encoder_factory: Callable[[], Callable[[list[str]], np.ndarray]],
@@ -123,3 +143,29 @@ class HashingEncoder:
                 h = zlib.crc32(tok.encode("utf-8"))
                 out[r, h % self.dim] += 1.0 if (h >> 16) & 1 else -1.0
         return out
+
+
+def embedding_status(posts: DataFrame, embeddings: DataFrame, model: str = DEFAULT_ENCODER) -> DataFrame:
+    """``(id, retrieved_utc, action)``: the latest snapshot of each post, and whether its vector still fits.
+
+    ``action`` is ``missing`` without a usable vector, ``changed`` if the cleaned text differs from that of the
+    last snapshot scraped before the vector was computed (or none was), else ``kept``. Only digests of the
+    texts are shuffled.
+    """
+    snapshots = posts.select("id", "retrieved_utc", F.sha2(clean_text("body"), 256).alias("digest")).distinct()
+    dated = usable_vectors(embeddings, model, extra=["embedded_at"]).select("id", "embedded_at")
+    seen = F.col("retrieved_utc") <= F.unix_micros("embedded_at") / 1_000_000
+    latest, encoded = F.max_by("digest", "retrieved_utc"), F.max_by("digest", F.when(seen, F.col("retrieved_utc")))
+    action = F.when(F.max("embedded_at").isNull(), "missing").when(latest.eqNullSafe(encoded), "kept").otherwise("changed")
+    return snapshots.join(dated, "id", "left").groupBy("id").agg(F.max("retrieved_utc").alias("retrieved_utc"), action.alias("action"))
+
+
+def refreshed_embeddings(posts: DataFrame, embeddings: DataFrame, status: DataFrame,
+                         encoder_factory: Callable[[], Callable[[list[str]], np.ndarray]], model: str = DEFAULT_ENCODER) -> DataFrame:
+    """The table of vectors with new ones for posts whose ``status`` is not ``kept``; all others stay as they are."""
+    due = status.where("action <> 'kept'").select("id", "retrieved_utc")
+    texts = posts.join(due, ["id", "retrieved_utc"]).select("id", "retrieved_utc", clean_text("body").alias("text")).dropDuplicates(["id"])
+    at = F.greatest(F.current_timestamp(), F.timestamp_seconds("retrieved_utc")).alias("embedded_at")
+    new = embed_texts(texts, encoder_factory, "text").select("id", F.lit(model).alias("model"), "embedding", at)
+    replaced = due.select("id", F.lit(model).alias("model"))
+    return embeddings.join(replaced, ["id", "model"], "left_anti").select(*new.columns).unionByName(new)

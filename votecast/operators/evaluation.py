@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from votecast.functions.stats import normal_density, with_normal_quantile
 from votecast.functions.time import month_bucket
-from votecast.operators.order_stats import exact_median, rank_within_groups
+from votecast.operators.order_stats import exact_median, kth_values, rank_within_groups
 from votecast.operators.small_tables import attach_small
 
 RUN = "run_id"
@@ -205,6 +205,27 @@ def prediction_residuals(rows: DataFrame, lengths: DataFrame) -> DataFrame:
     )
 
 
+def error_by_length_quantile(rows: DataFrame, lengths: DataFrame, buckets: int = 10) -> DataFrame:
+    """Error of each run in ``buckets`` of text length that hold about equally many rows.
+
+    A row with ``s`` of the run's ``n`` rows shorter than it is in bucket ``1 + floor(buckets * s / n)``, so equal
+    lengths share a bucket and a bucket may stay empty (it then has no row). Ranks come from running sums over
+    the distinct lengths of a run, which are few however many rows there are.
+    """
+    data = with_text_length(rows, lengths).select(RUN, "text_length", "error").withColumn("abs_error", F.abs("error"))
+    every = Window.partitionBy(RUN)
+    shorter = F.coalesce(F.sum("n").over(every.orderBy("text_length").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    places = data.groupBy(RUN, "text_length").agg(F.count("*").alias("n")).select(
+        RUN, "text_length", (F.floor(shorter * buckets / F.sum("n").over(every)) + 1).cast("int").alias("bucket")
+    )
+    data = attach_small(data, places, [RUN, "text_length"])
+    table = data.groupBy(RUN, "bucket").agg(
+        F.min("text_length").alias("min_length"), F.max("text_length").alias("max_length"), F.count("*").alias("count"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg("abs_error").alias("mae"),
+    )
+    return table.join(exact_median(data, [RUN, "bucket"], "abs_error", "median_abs_error"), [RUN, "bucket"])
+
+
 def error_by_length(rows: DataFrame, lengths: DataFrame, max_bins: int = 10, min_bins: int = 3) -> DataFrame:
     """Exact median absolute error per equal-width, right-closed text-length bin of each run.
 
@@ -445,6 +466,31 @@ def interval_coverage(rows: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def calibrated_intervals(rows: DataFrame, low: str, high: str, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """``(intervals, offsets)``: intervals of newer posts, corrected by the errors on older ones.
+
+    The older posts of a run are those created up to the median time. How far each lies outside its interval
+    (negative inside) is its score. The offset is the ``k``-th smallest score, ``k = ceil(share * (older + 1))``, and
+    moves both ends of the newer posts' intervals outwards. With too few older posts it is null. ``offsets``
+    has the share of newer posts covered before and after. ``share`` is used in thousandths.
+    """
+    middle = kth_values(rows, [RUN], ["created_utc"], lambda n: [F.floor((n + 1) / 2).cast("long")], 0.5)
+    rows = attach_small(rows, middle.select(RUN, F.col("created_utc").alias("_middle")), [RUN], "left")
+    older = F.coalesce(F.col("created_utc") <= F.col("_middle"), F.lit(False))
+    scores = rows.filter(older).select(RUN, F.greatest(F.col(low) - F.col("ups"), F.col("ups") - F.col(high)).alias("offset"))
+    thousandths = round(share * 1000)
+    wanted = kth_values(scores, [RUN], ["offset"], lambda n: [F.ceil((n + 1) * thousandths / F.lit(1000)).cast("long")], share)
+    new = attach_small(rows.filter(~older), wanted.select(RUN, "offset"), [RUN], "left").withColumns(
+        {"lower": F.col(low) - F.col("offset"), "upper": F.col(high) + F.col("offset")}
+    )
+    covered = [F.avg(F.col("ups").between(F.col(a), F.col(b)).cast("double")) for a, b in ((low, high), ("lower", "upper"))]
+    offsets = new.groupBy(RUN).agg(
+        F.first("offset").alias("offset"), F.count("*").alias("new_count"),
+        covered[0].alias("coverage_before"), covered[1].alias("coverage_after"),
+    )
+    return new.select(RUN, "id", "lower", "upper"), offsets
+
+
 def prediction_intervals(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Named lower and upper bounds per evaluation row and quantile pair, as stored."""
     name = F.concat_ws("_to_", *[F.replace(F.col(c), F.lit("prediction_"), F.lit("")) for c in ("low_column", "high_column")])

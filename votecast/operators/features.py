@@ -20,15 +20,14 @@ def clean_posts(posts: DataFrame, body_col: str = "body") -> DataFrame:
 
 def post_text_lengths(posts: DataFrame) -> DataFrame:
     """``(id, text_length)``: code points of each post's latest body after cleaning."""
-    latest = latest_snapshot(posts, ["id", "body"])
-    return latest.select("id", T.text_length(T.clean_text("body")).alias("text_length"))
+    lengths = posts.select("id", "retrieved_utc", T.text_length(T.clean_text("body")).alias("text_length"))
+    return latest_snapshot(lengths, ["id", "text_length"])
 
 
 def text_meta_features(posts: DataFrame, text_col: str = "body") -> DataFrame:
     """Length, token count, flags and ratios of each distinct snapshot's text as stored."""
-    rows = distinct_snapshots(posts, ["id", "retrieved_utc", text_col])
     t = F.coalesce(F.col(text_col), F.lit(""))
-    return rows.select(*SNAPSHOT_KEY, *text_feature_columns(t))
+    return posts.select(*SNAPSHOT_KEY, *text_feature_columns(t)).distinct()
 
 
 def text_feature_columns(t):
@@ -46,8 +45,7 @@ def text_feature_columns(t):
 
 
 def readability_scores(posts: DataFrame) -> DataFrame:
-    rows = distinct_snapshots(posts, ["id", "retrieved_utc", "body"])
-    return rows.select(*SNAPSHOT_KEY, T.readability("body").alias("readability"))
+    return posts.select(*SNAPSHOT_KEY, T.readability("body").alias("readability")).distinct()
 
 
 def time_feature_columns(epoch: str = "created_utc"):

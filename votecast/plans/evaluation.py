@@ -79,6 +79,26 @@ def error_by_author_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.error_by_author_activity(eval_rows(spark, tables_dir, ["author"]), authors)
 
 
+def error_by_text_length_quantile(spark: SparkSession, tables_dir: str, buckets: int = 10) -> DataFrame:
+    """Error per run and equal-count bucket of text length, to compare short and long posts on equal footing."""
+    lengths = post_text_lengths(read_table(spark, tables_dir, "posts"))
+    return ev.error_by_length_quantile(eval_rows(spark, tables_dir), lengths, buckets).select(
+        "run_id", "bucket", "min_length", "max_length", "count", "rmse", "mae", "median_abs_error"
+    )
+
+
+def calibrate_prediction_intervals(spark: SparkSession, tables_dir: str, offsets_path: str | None = None) -> DataFrame:
+    """Correct each run's 80% vote intervals with the errors on older posts, so that newer ones are covered as promised.
+
+    Writes each run's offset with the coverage of newer posts before and after, as JSON.
+    """
+    low, high = "prediction_alpha_0p10", "prediction_alpha_0p90"
+    rows = read_table(spark, tables_dir, "run_predictions").select("run_id", "id", "created_utc", "ups", low, high)
+    intervals, offsets = ev.calibrated_intervals(rows.dropna(subset=[low, high]).distinct(), low, high)
+    write_jsonl(offsets, offsets_path or work_path(spark, "interval-offsets"))
+    return intervals
+
+
 def prediction_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Residual, absolute error and cleaned text length of every evaluation row."""
     lengths = post_text_lengths(read_table(spark, tables_dir, "posts"))
@@ -314,6 +334,29 @@ SELECT run_id, e.id, error AS residual, abs(error) AS abs_error,
 FROM e LEFT JOIN l ON e.id = l.id
 """
 
+ERROR_BY_TEXT_LENGTH_QUANTILE_SQL = f"""
+WITH e AS ({EVALUATION_ROWS_SQL}), l AS ({LATEST_BODY_LENGTHS_SQL}),
+d AS (SELECT run_id, error, CAST(coalesce(text_length, 0) AS INTEGER) AS len FROM e LEFT JOIN l ON e.id = l.id),
+b AS (SELECT *, CAST(1 + (10 * (rank() OVER (PARTITION BY run_id ORDER BY len) - 1)) // count(*) OVER (PARTITION BY run_id) AS INTEGER)
+        AS bucket FROM d)
+SELECT run_id, bucket, min(len) AS min_length, max(len) AS max_length, count(*) AS count, sqrt(avg(error * error)) AS rmse,
+       avg(abs(error)) AS mae, median(abs(error)) AS median_abs_error
+FROM b GROUP BY run_id, bucket
+"""
+
+CALIBRATE_PREDICTION_INTERVALS_SQL = """
+WITH r AS (
+  SELECT DISTINCT run_id, id, created_utc, ups, prediction_alpha_0p10 AS lo, prediction_alpha_0p90 AS hi FROM run_predictions
+  WHERE prediction_alpha_0p10 IS NOT NULL AND prediction_alpha_0p90 IS NOT NULL),
+m AS (SELECT run_id, quantile_disc(created_utc, 0.5) AS middle FROM r GROUP BY run_id),
+c AS (SELECT r.*, coalesce(created_utc <= middle, false) AS older FROM r LEFT JOIN m USING (run_id)),
+s AS (SELECT run_id, greatest(lo - ups, ups - hi) AS score,
+        row_number() OVER (PARTITION BY run_id ORDER BY greatest(lo - ups, ups - hi)) AS place,
+        count(*) OVER (PARTITION BY run_id) AS n FROM c WHERE older),
+o AS (SELECT run_id, score FROM s WHERE place = (4 * (n + 1) + 4) // 5)
+SELECT run_id, id, lo - score AS lower, hi + score AS upper FROM c LEFT JOIN o USING (run_id) WHERE NOT older
+"""
+
 ERROR_BY_LENGTH_SQL = f"""
 WITH e AS ({EVALUATION_ROWS_SQL}), l AS ({LATEST_BODY_LENGTHS_SQL}),
 d AS (SELECT run_id, CAST(coalesce(l.text_length, 0) AS DOUBLE) AS x, abs(error) AS a

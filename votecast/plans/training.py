@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from votecast.functions.target import from_log, model_label, usable_target, with_votes
@@ -173,12 +173,13 @@ def write_run_record(spark: SparkSession, out: str, record: dict) -> None:
 def default_baseline_dir(spark: SparkSession, tables_dir: str, model_type: str = "ridge", alpha: float = 1.0,
                          l1_ratio: float = 0.5, use_char: bool = True, max_features: int = 5000,
                          max_features_char: int | None = None, log_target: bool = True, **text_settings) -> str:
-    """Where a text baseline is kept by default: a folder for each tables folder and all settings."""
+    """Where a text baseline is kept by default: a folder for each state of the posts and all settings."""
     import hashlib
 
-    from votecast.session import checkpoint_dir
+    from votecast.session import checkpoint_dir, files_key
 
-    key = repr((tables_dir.rstrip("/"), model_type, alpha, l1_ratio, use_char, max_features, max_features_char,
+    posts = f"{tables_dir.rstrip('/')}/posts.parquet"
+    key = repr((posts, files_key(spark, posts), model_type, alpha, l1_ratio, use_char, max_features, max_features_char,
                 log_target, sorted(text_settings.items())))
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/votecast-baseline-{digest}"
@@ -217,6 +218,44 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, model_path: str
     return model.score(docs).select("id", "prediction", "prediction_log")
 
 
+def explain_predictions(spark: SparkSession, tables_dir: str, k: int = 5, baseline_dir: str | None = None) -> DataFrame:
+    """Why the text baseline predicts many or few votes for its test posts: the terms that matter most.
+
+    ``baseline_dir`` is the output folder of ``train_baseline``; without it the default baseline of these tables
+    is used, trained first if needed. See ``top_contributions`` for the rows.
+    """
+    out = baseline_dir or saved_baseline(spark, tables_dir).removesuffix("/model")
+    model = BaselineModel.load(spark, f"{out}/model")
+    docs = spark.read.parquet(f"{out}/predictions").select("id", F.col("body").alias("text"))
+    return top_contributions(model, docs, k)
+
+
+def top_contributions(model: BaselineModel, docs: DataFrame, k: int = 5) -> DataFrame:
+    """``(id, feature, contribution, prediction_log)``: what makes up the prediction for each document.
+
+    Lists the ``k`` largest positive and the ``k`` most negative contributions (ties by feature, zeros never),
+    all others summed as ``(other)``, and the ``(intercept)``. A document's contributions add up to its prediction.
+    """
+    parts = model.contributions(docs)
+    up, down = (
+        F.row_number().over(Window.partitionBy("id").orderBy(order, "feature"))
+        for order in (F.col("contribution").desc(), F.col("contribution").asc())
+    )
+    parts = parts.withColumns({"up": up, "down": down})
+    listed = (F.col("contribution") > 0) & (F.col("up") <= k) | (F.col("contribution") < 0) & (F.col("down") <= k)
+    sums = parts.groupBy("id").agg(
+        F.collect_list(F.when(listed, F.struct("feature", "contribution"))).alias("listed"),
+        F.sum(F.when(listed, 0.0).otherwise(F.col("contribution"))).alias("other"), F.sum("contribution").alias("total"),
+    )
+    rest = F.array(F.struct(F.lit("(other)").alias("feature"), F.coalesce("other", F.lit(0.0)).alias("contribution")),
+                   F.struct(F.lit("(intercept)").alias("feature"), F.lit(model.intercept).alias("contribution")))
+    rows = F.inline(F.concat(F.coalesce("listed", F.array()), rest))
+    prediction = (F.coalesce("total", F.lit(0.0)) + model.intercept).alias("prediction_log")
+    return docs.select("id").join(sums, "id", "left").select("id", rows, prediction).select(
+        "id", "feature", "contribution", "prediction_log"
+    )
+
+
 # --- embedding models -----------------------------------------------------------------------
 
 

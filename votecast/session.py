@@ -60,6 +60,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def files_key(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files at ``path``, which change when its data does."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target) or []
+    listed = [s for f in found for s in (f.getPath().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(f.getPath()))]
+    return repr(sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in listed))
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so plain Python file functions can use the path."""
     if path.startswith("file:"):
