@@ -12,7 +12,8 @@ from votecast.llm.retrieval_packing import ShardIndex, pack_documents
 
 
 def test_every_token_lies_in_one_piece(spark, odd_docs, odd_rows, no_docs):
-    marked = odd_docs.union(spark.createDataFrame([(9001, "end<|endoftext|>of  double  spaces \n", None, None, None)], odd_docs.schema))
+    further = ["end<|endoftext|>of  double  spaces \n", "wide" + " " * 1_000_000 + "gap"]
+    marked = odd_docs.union(spark.createDataFrame([(9001 + i, text, None, None, None) for i, text in enumerate(further)], odd_docs.schema))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids = {
         r.doc_id: np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 0], dtype="<u4") for r in marked.collect()

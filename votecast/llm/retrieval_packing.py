@@ -14,6 +14,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from votecast.llm.texts import stored, text_slices
 from votecast.session import read_table
@@ -42,6 +43,20 @@ def byte_bpe(ranks_path: str) -> tiktoken.Encoding:
     )
 
 
+@lru_cache(maxsize=1)
+def _patient_tokenizer(ranks_path: str) -> Tokenizer:
+    """The same vocabulary in a slower tokenizer, which takes white space of any length."""
+    return Tokenizer.from_file(f"{os.path.splitext(ranks_path)[0]}.json")
+
+
+def token_ids(text: str, ranks_path: str) -> np.ndarray:
+    """The ids of a text. Runs of about a million white-space characters are too much for the fast tokenizer."""
+    try:
+        return byte_bpe(ranks_path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_tokenizer(ranks_path).encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+
 def _tokenize(docs: DataFrame, ranks_path: str, window: int) -> DataFrame:
     """Per document its token count, the checksum of each full window, and the ids after the last one.
 
@@ -49,11 +64,10 @@ def _tokenize(docs: DataFrame, ranks_path: str, window: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(ranks_path).encode_to_numpy
         for batch in text_slices(batches):
             lengths, sums, rests, terms, counts = [], [], [], [], []
             for text in batch.column("text").to_pylist():
-                ids = np.append(encode(text or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(token_ids(text or "", ranks_path), 0).astype("<u4")
                 full = len(ids) - len(ids) % window
                 lengths.append(len(ids))
                 sums.append([zlib.crc32(ids[i : i + window]) for i in range(0, full, window)])
@@ -201,8 +215,8 @@ def pack_documents(
 
     A document first fills windows of its own. Its rest is packed with others: documents are ordered
     by the token that marks them most, and each run of ``shard_docs`` gets an inverted BM25 index of
-    their whole texts. Neighbours in other runs are not looked for. A seed's window is filled with its unused neighbours, best first; one that does not fit is cut, and
-    its remaining tokens seed the next window. Only the last window of each task can stay part empty.
+    their whole texts. Neighbours in other runs are not looked for. A seed's window is filled with its unused
+    neighbours, best first; one that does not fit is cut, and its remaining tokens seed the next window. Only the last window of each task can stay part empty.
 
     With ``keep_order``, the shards are runs of the order in which ``docs`` is stored, and ``sequence_id``
     rises along it, so that a mix of sources lasts: a document moves within its shard only. ``docs`` must

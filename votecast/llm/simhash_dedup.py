@@ -145,7 +145,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep the document with the smallest ``doc_id`` of each near-duplicate group."""
-    groups = simhash_groups(docs)
+    """Keep the document with the smallest ``doc_id`` of each near-duplicate group.
+
+    Rows that repeat a ``doc_id`` stay or go together. Rows without one cannot be told apart and all stay.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    groups = simhash_groups(named)
     firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    return docs.join(firsts.distinct(), "doc_id", "left_semi")
+    return named.join(firsts.distinct(), "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))

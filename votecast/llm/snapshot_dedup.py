@@ -118,6 +118,10 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Keep one document of each group of equal texts, with its columns."""
-    kept = deduplicate(*_halves(docs)).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of equal texts, with its columns.
+
+    Rows that repeat a ``doc_id`` stay or go together. Rows without one cannot be told apart and all stay.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    kept = deduplicate(*_halves(named)).where("kept").select("doc_id").distinct()
+    return named.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id IS NULL"))

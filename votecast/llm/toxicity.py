@@ -129,15 +129,20 @@ def fit_toxicity(
     return fit_positive_unlabelled(toxic, _sample(texts, ids, unlabelled_rows), prior)
 
 
-def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
-    """All columns of ``docs`` and ``toxicity_score``: how likely each text is toxic, from 0 to 1."""
+def toxicity_score(text: Column, model: LinearModel) -> Column:
+    """How likely each text is toxic, from 0 to 1."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         slices = text_slices([pa.RecordBatch.from_arrays([texts], names=["text"])])
         return pa.array(np.concatenate([np.zeros(0), *(model.scores(part.column("text")) for part in slices)]))
 
-    return docs.withColumn("toxicity_score", score(F.col("text").cast("string")))
+    return score(text.cast("string"))
+
+
+def score_toxicity(docs: DataFrame, model: LinearModel) -> DataFrame:
+    """All columns of ``docs`` and ``toxicity_score``; a column of that name is replaced."""
+    return docs.withColumn("toxicity_score", toxicity_score(F.col("text"), model))
 
 
 def _held_out(doc_id: Column) -> Column:
@@ -157,5 +162,4 @@ def toxicity_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the documents that score below the threshold, with their columns."""
-    scored = score_toxicity(docs, fit_toxicity(docs, labels))
-    return scored.where(F.col("toxicity_score") < THRESHOLD).drop("toxicity_score")
+    return docs.where(toxicity_score(F.col("text"), fit_toxicity(docs, labels)) < THRESHOLD)
