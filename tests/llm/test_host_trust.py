@@ -39,7 +39,13 @@ def test_scores_equal_a_dense_computation(spark):
     back = forward.T / forward.T.sum(axis=0)
     scores = {r.host: (r.trust, r.distrust) for r in got.collect()}
     for k, (matrix, seed) in enumerate(((forward, [1, 0, 0]), (back, [0, 0, 1]))):
-        rank = np.array(seed, dtype=float)
-        for _ in range(12):
-            rank = 0.85 * matrix @ rank + 0.15 * np.array(seed)
-        assert np.allclose([scores[h][k] for h in "abc"], rank)
+        rank = np.linalg.solve(np.eye(3) - 0.85 * matrix, 0.15 * np.array(seed))
+        assert np.allclose([scores[h][k] for h in "abc"], rank, atol=1e-5)
+
+
+def test_scores_reach_hosts_many_links_away(spark):
+    links = [(f"h{i}", f"h{i + 1}", 1.0) for i in range(30)]
+    seeds = spark.createDataFrame([("h0", 1.0, 0.0), ("h30", 0.0, 1.0)], "host string, trust double, distrust double")
+    got = {r.host: r for r in propagate(spark.createDataFrame(links, "source string, target string, weight double"), seeds).collect()}
+    assert all(abs(got[f"h{i}"].trust - 0.15 * 0.85**i) < 1e-5 and abs(got[f"h{30 - i}"].distrust - 0.15 * 0.85**i) < 1e-5 for i in range(31))
+    assert got["h30"].trust > 0

@@ -17,7 +17,8 @@ RULES = [
     ("net", "/fr/", "block"),
 ]
 DAMPING = 0.85
-ROUNDS = 12
+#: Scores are final once a round moves less than this part of what the seeds hold.
+TOLERANCE = 1e-6
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?(?:https?:)?//([^/?#\"'\s>]+)"
 
@@ -60,11 +61,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return counted.join(totals, "source").select("source", "target", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of trust along links and of distrust against them.
 
     ``seeds`` has ``host, trust, distrust``. Trust passes from a host to those that it links to; distrust
     passes from a host to those that link to it. Returns ``host, trust, distrust`` of all hosts reached.
+    Rounds go on until the scores settle, which damping makes sure of; every fourth is stored and compared.
     """
     back = links.select(F.col("target").alias("source"), F.col("source").alias("target"), F.lit("distrust").alias("kind"), "weight")
     inward = back.groupBy("source").agg(F.sum("weight").alias("total"))
@@ -72,15 +74,22 @@ def propagate(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping:
     edges = stored(links.withColumn("kind", F.lit("trust")).unionByName(back), "links")
     start = seeds.select("host", F.inline(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("score")) for k in ("trust", "distrust")])))
     start = stored(start.where("score > 0"), "seeds")
-    ranks = start
-    for done in range(1, rounds + 1):
+    total = start.agg(F.sum("score")).first()[0] or 0.0
+
+    def advance(ranks: DataFrame) -> DataFrame:
         moved = ranks.withColumnRenamed("host", "source").join(edges, ["source", "kind"]).select(
-            F.col("target").alias("host"), "kind", (F.col("score") * F.col("weight") * damping).alias("score")
+            F.col("target").alias("host"), "kind", (F.col("score") * F.col("weight") * damping).alias("score"), F.lit(0.0).alias("before")
         )
-        again = start.withColumn("score", F.col("score") * (1 - damping))
-        ranks = moved.unionByName(again).groupBy("host", "kind").agg(F.sum("score").alias("score"))
-        if done % 4 == 0:
-            ranks = stored(ranks, "ranks")
+        again = start.select("host", "kind", (F.col("score") * (1 - damping)).alias("score"), F.lit(0.0).alias("before"))
+        before = ranks.select("host", "kind", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        return moved.unionByName(again).unionByName(before).groupBy("host", "kind").agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
+
+    ranks, change = start, total
+    while change > tolerance * total:
+        for _ in range(4):
+            ranks = advance(ranks)
+        ranks = stored(ranks, "ranks")
+        change = ranks.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
     return ranks.groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")]
     )
