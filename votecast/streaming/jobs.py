@@ -1,6 +1,6 @@
 """Structured Streaming versions of the prepare, evaluate and score jobs.
 
-All three keep their progress in a checkpoint folder, so a stopped query restarts where it left
+All of them keep their progress in a checkpoint folder, so a stopped query restarts where it left
 off without losing or repeating rows:
 
 * ``prepare_stream`` cleans posts as dump files arrive and appends them to a Parquet table
@@ -10,6 +10,7 @@ off without losing or repeating rows:
   holds one small key per snapshot; on a cluster use the RocksDB state store for it.
 * ``metrics_stream`` keeps per-run holdout error up to date: repeats are dropped, the running
   sums live in the aggregation state, and every micro-batch rewrites the small result table.
+* ``error_quantiles_stream`` does the same for quantiles of the absolute error, with sketches as state.
 * ``score_stream`` scores new snapshots with a saved model inside ``foreachBatch``, writing each
   micro-batch to its own ``batch_id`` partition with overwrite, so a replayed batch replaces
   its earlier attempt instead of adding to it.
@@ -17,12 +18,23 @@ off without losing or repeating rows:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from votecast.functions.target import usable_target
 from votecast.functions.text import clean_text
 from votecast.schemas import POST_COLUMNS, POSTS_SCHEMA, RUN_PREDICTIONS_SCHEMA
+from votecast.sources.prepared import VersionedTable
+
+#: Values that an error sketch keeps at each level; its rank error is about 0.4%.
+SKETCH_SIZE = 1000
+ERROR_QUANTILES_SCHEMA = StructType([
+    StructField("run_id", LongType()), StructField("level", DoubleType()),
+    StructField("test_count", LongType()), StructField("abs_error", DoubleType()),
+])
 
 
 def read_posts_stream(spark: SparkSession, source_dir: str, fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
@@ -95,6 +107,41 @@ def metrics_stream(spark: SparkSession, source_dir: str, output_path: str, check
     return writer.start()
 
 
+def error_quantiles_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
+                           levels: Sequence[float] = (0.5, 0.9), fmt: str = "parquet", available_now: bool = True):
+    """Start the continuous job that keeps quantiles of each run's absolute error over arriving prediction files.
+
+    The state of a run is a count and a mergeable sketch of bounded size, so a quantile's rank is within 0.01 of
+    the truth over all rows ever seen. Every micro-batch commits the whole small result as a new version under
+    ``output_path`` (see ``read_error_quantiles``), so readers never meet a half-written one.
+    """
+    preds = (
+        spark.readStream.schema(RUN_PREDICTIONS_SCHEMA)
+        .option("maxFilesPerTrigger", 1)
+        .option("recursiveFileLookup", "true")
+        .format(fmt)
+        .load(source_dir)
+    )
+    rows = preds.dropDuplicates(["run_id", "id"]).filter(F.col("prediction").isNotNull())
+    error = F.abs(F.col("ups").cast("double") - F.col("prediction"))
+    sketches = rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("test_count"), F.kll_sketch_agg_double(error, SKETCH_SIZE).alias("sketch"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        found = [F.struct(F.lit(float(q)).alias("level"), F.kll_sketch_get_quantile_double("sketch", F.lit(float(q))).alias("abs_error"))
+                 for q in levels]
+        table = batch.select("run_id", "test_count", F.inline(F.array(*found)))
+        VersionedTable(spark, output_path, ERROR_QUANTILES_SCHEMA).commit(table.select(*ERROR_QUANTILES_SCHEMA.names))
+
+    writer = sketches.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_error_quantiles(spark: SparkSession, output_path: str) -> DataFrame:
+    """``run_id, level, test_count, abs_error`` as of the last micro-batch of ``error_quantiles_stream``."""
+    return VersionedTable(spark, output_path, ERROR_QUANTILES_SCHEMA).read()
+
+
 def score_stream(spark: SparkSession, model, source_dir: str, output_path: str, checkpoint_path: str,
                  fmt: str = "json", available_now: bool = True):
     """Start continuous scoring of arriving snapshots with a fitted text-baseline model.
