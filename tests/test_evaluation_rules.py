@@ -99,6 +99,14 @@ def test_unseen_keys_fall_back_to_median_count(spark):
     assert out == {"x1": 15.0, "x2": 15.0, "x3": 2.0}
 
 
+def test_saved_means_keep_the_global_mean(spark, tmp_path):
+    train = spark.createDataFrame([("t1", "a", 10), ("t2", "b", 30)], "id string, author string, ups long")
+    TargetMeans.fit(train, ("author",)).save(str(tmp_path / "means"))
+    test = spark.createDataFrame([("x1", "a"), ("x2", "z")], "id string, author string")
+    out = TargetMeans.load(spark, str(tmp_path / "means"), ("author",)).transform(test, "global_mean").collect()
+    assert {r["id"]: r["author_target_mean"] for r in out} == {"x1": 10.0, "x2": 20.0}
+
+
 def test_qq_positions_and_line(spark):
     r = rows(spark, [1, 2, 3, 4, 5], [0.0] * 5)
     out = sorted(ev.residual_qq(r).collect(), key=lambda x: x["i"])
