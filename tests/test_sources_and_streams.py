@@ -186,3 +186,35 @@ def test_interrupted_merge_leaves_previous_version(spark, odd, scratch):
     assert sorted(store.read().collect()) == sorted(before)
     store.merge(odd)
     assert store.versions()[-1] == 2 and store.read().count() == 4
+
+
+def test_small_merge_leaves_other_buckets_alone(spark, scratch):
+    rows = spark.range(200).selectExpr(
+        "concat('p_', id) AS id", "'c' AS community", "'a' AS author", "0L AS created_utc", "'Text' AS body", "1L AS ups", "5L AS retrieved_utc"
+    )
+    store = PreparedStore(spark, os.path.join(scratch, "buckets"), buckets=16)
+    store.merge(rows)
+    before = store.files()
+    store.merge(rows.where("id = 'p_7'").withColumns({"ups": F.lit(9), "retrieved_utc": F.lit(6)}))
+    # A store opened with another number of buckets goes on with the stored one.
+    after = PreparedStore(spark, os.path.join(scratch, "buckets"), buckets=5)
+    assert len(before) == 16 and sum(after.files()[b] != folder for b, folder in before.items()) == 1
+    assert {r["ups"] for r in after.read().where("id = 'p_7'").collect()} == {9}
+    assert after.read().count() == 200 == after.merge(rows).count()
+    assert after.read().agg(F.sum("ups")).first()[0] == 208
+
+
+def test_predictions_settle_whichever_side_arrives_first(spark, scratch):
+    predictions = [(1, "early", 3, 2.0), (1, "late", 1, 1.5), (2, "late", 1, None), (2, "early", 4, 1.0), (1, "never", 1, 1.0)]
+    snapshots = [("early", 3, 10), ("early", 8, 30), ("early", 5, 20), ("late", -2, 10), ("late", None, 40), ("alone", 1, 1)]
+    made = spark.createDataFrame(predictions, "run_id long, id string, ups long, prediction double")
+    posts = spark.createDataFrame(snapshots, "id string, ups long, retrieved_utc long")
+    paths = [os.path.join(scratch, d) for d in ("made", "posts", "settled", "settled-checkpoint")]
+    steps = [(made.where("id <> 'late'"), posts.where("retrieved_utc <= 10")), (made, posts.where("retrieved_utc >= 30")), (made, posts)]
+    for i, (some_made, some_posts) in enumerate(steps):
+        some_made.coalesce(1).write.parquet(f"{paths[0]}/{i}")
+        some_posts.coalesce(1).write.parquet(f"{paths[1]}/{i}")
+        S.settle_stream(spark, *paths).awaitTermination()
+    assert sorted(tuple(r) for r in S.read_settled(spark, paths[2]).collect()) == [
+        (1, "early", 3, 8, 2.0, 6.0), (1, "late", 1, -2, 1.5, -3.5), (2, "early", 4, 8, 1.0, 7.0)
+    ]

@@ -562,3 +562,23 @@ def ensemble_metrics(ensemble: DataFrame) -> DataFrame:
     """Regression metrics of an averaged ensemble, as one row."""
     rows = ensemble.withColumn("error", F.col("ups").cast("double") - F.col("prediction"))
     return regression_metrics(rows, keys=[]).select("rmse", "mae", "median_ae", "r2", "test_count")
+
+
+def paired_comparison(rows: DataFrame) -> DataFrame:
+    """Mean absolute errors of every two runs on the posts both scored, with the gap's standard error.
+
+    ``rows`` are evaluation rows. A post's pairs are made from the runs that scored it, so there is one
+    shuffle, by post. Of two vote counts of a post the larger is the actual one.
+    """
+    runs = rows.groupBy("id").agg(F.collect_list(F.struct(RUN, F.col("ups").cast("double").alias("ups"), "prediction")).alias("runs"))
+
+    def pair(a, b):
+        actual = F.greatest(a["ups"], b["ups"])
+        return F.struct(a[RUN].alias("run_a"), b[RUN].alias("run_b"), F.abs(actual - a["prediction"]).alias("a"), F.abs(actual - b["prediction"]).alias("b"))
+
+    pairs = F.flatten(F.transform("runs", lambda a: F.transform(F.filter("runs", lambda b: b[RUN] > a[RUN]), lambda b: pair(a, b))))
+    gap = F.col("a") - F.col("b")
+    return runs.select(F.inline(pairs)).groupBy("run_a", "run_b").agg(
+        F.count(F.lit(1)).alias("common_posts"), F.avg("a").alias("mae_a"), F.avg("b").alias("mae_b"), F.avg(gap).alias("mae_diff"),
+        (F.stddev_samp(gap) / F.sqrt(F.count(F.lit(1)))).alias("std_error"),
+    )

@@ -55,6 +55,11 @@ def mae_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.mae_ranking(eval_rows(spark, tables_dir))
 
 
+def compare_runs_on_common_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of two runs predicts better, judged on the posts that both scored, for every two runs."""
+    return ev.paired_comparison(ev.evaluation_rows(read_table(spark, tables_dir, "run_predictions"), ["run_id", "id", "ups", "prediction"]))
+
+
 def approx_median_abs_error(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based median absolute error per run and community, for very large tables."""
     return ev.approx_median_abs_error(eval_rows(spark, tables_dir))
@@ -532,3 +537,14 @@ SELECT sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae, median(abs(erro
        count(*) AS test_count
 FROM m
 """
+
+COMPARE_RUNS_ON_COMMON_POSTS_SQL = """
+WITH e AS (SELECT DISTINCT run_id, id, ups, prediction FROM run_predictions WHERE prediction IS NOT NULL),
+p AS (
+  SELECT a.run_id AS run_a, b.run_id AS run_b, abs(greatest(a.ups, b.ups) - a.prediction) AS ea,
+         abs(greatest(a.ups, b.ups) - b.prediction) AS eb
+  FROM e a JOIN e b ON a.id = b.id AND a.run_id < b.run_id)
+SELECT run_a, run_b, count(*) AS common_posts, avg(ea) AS mae_a, avg(eb) AS mae_b, avg(ea - eb) AS mae_diff,
+       stddev_samp(ea - eb) / sqrt(count(*)) AS std_error
+FROM p GROUP BY run_a, run_b
+"""

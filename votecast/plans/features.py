@@ -13,6 +13,7 @@ from votecast.functions.target import usable_target
 from votecast.operators import encoding as EN
 from votecast.operators import split as SP
 from votecast.operators.evaluation import error_table
+from votecast.operators.history import track_records
 from votecast.operators.meta import MetaFeatures
 from votecast.operators.snapshots import latest_snapshot
 from votecast.operators.small_tables import attach_small
@@ -49,6 +50,11 @@ def run_test_and_train(spark: SparkSession, tables_dir: str, run_id: int | None
     return test, train.filter(usable_target("ups"))
 
 
+def history_features_at_posting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and mean votes of the author's and the community's earlier posts, as known when each post was made."""
+    return track_records(read_table(spark, tables_dir, "posts"))
+
+
 def post_count_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per community and per author among the latest snapshots."""
     checkpoint_dir(spark)
@@ -163,3 +169,20 @@ g AS (SELECT community, count(*) AS count, sqrt(avg(error * error)) AS rmse, avg
       FROM s WHERE community IS NOT NULL GROUP BY community)
 SELECT *, CAST(row_number() OVER (ORDER BY rmse, community) AS INTEGER) AS rank_rmse FROM g
 """
+
+HISTORY_FEATURES_AT_POSTING_SQL = """
+WITH s AS (SELECT DISTINCT id, retrieved_utc, author, community, created_utc, ups FROM posts),
+r AS (
+  SELECT *, row_number() OVER w AS n, lead(retrieved_utc) OVER w AS replaced FROM s
+  WINDOW w AS (PARTITION BY id ORDER BY retrieved_utc)),
+f AS (SELECT id, author, community, CASE WHEN created_utc BETWEEN 0 AND 9223372036 THEN created_utc END AS t FROM r WHERE n = 1),
+a AS (
+  SELECT f.id, count(*) AS n, avg(r.ups) AS mean FROM f JOIN r ON r.author = f.author AND r.id <> f.id AND r.ups >= 0
+    AND r.retrieved_utc < f.t AND (r.replaced IS NULL OR r.replaced >= f.t) GROUP BY f.id),
+c AS (
+  SELECT f.id, count(*) AS n, avg(r.ups) AS mean FROM f JOIN r ON r.community = f.community AND r.id <> f.id AND r.ups >= 0
+    AND r.retrieved_utc < f.t AND (r.replaced IS NULL OR r.replaced >= f.t) GROUP BY f.id)
+SELECT f.id, coalesce(a.n, 0) AS author_past_posts, a.mean AS author_past_mean,
+       coalesce(c.n, 0) AS community_past_posts, c.mean AS community_past_mean
+FROM f LEFT JOIN a ON a.id = f.id LEFT JOIN c ON c.id = f.id
+"""

@@ -11,6 +11,7 @@ off without losing or repeating rows:
 * ``metrics_stream`` keeps per-run holdout error up to date: repeats are dropped, the running
   sums live in the aggregation state, and every micro-batch rewrites the small result table.
 * ``error_quantiles_stream`` does the same for quantiles of the absolute error, with sketches as state.
+* ``settle_stream`` matches predictions with the votes that their posts end up with, whichever arrives first.
 * ``score_stream`` scores new snapshots with a saved model inside ``foreachBatch``, writing each
   micro-batch to its own ``batch_id`` partition with overwrite, so a replayed batch replaces
   its earlier attempt instead of adding to it.
@@ -22,12 +23,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from votecast.functions.target import usable_target
 from votecast.functions.text import clean_text
 from votecast.schemas import POST_COLUMNS, POSTS_SCHEMA, RUN_PREDICTIONS_SCHEMA
-from votecast.sources.prepared import VersionedTable
+from votecast.sources.prepared import BucketedTable, VersionedTable
 
 #: Values that an error sketch keeps at each level; its rank error is about 0.4%.
 SKETCH_SIZE = 1000
@@ -35,6 +36,11 @@ ERROR_QUANTILES_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("level", DoubleType()),
     StructField("test_count", LongType()), StructField("abs_error", DoubleType()),
 ])
+SETTLED_SCHEMA = StructType([
+    StructField("run_id", LongType()), StructField("id", StringType()), StructField("ups_seen", LongType()),
+    StructField("ups", LongType()), StructField("prediction", DoubleType()), StructField("error", DoubleType()),
+    StructField("retrieved_utc", LongType()),
+])
 
 
 def read_posts_stream(spark: SparkSession, source_dir: str, fmt: str = "json", files_per_batch: int = 1) -> DataFrame:
@@ -142,6 +148,41 @@ def read_error_quantiles(spark: SparkSession, output_path: str) -> DataFrame:
     return VersionedTable(spark, output_path, ERROR_QUANTILES_SCHEMA).read()
 
 
+def _settled_table(spark: SparkSession, output_path: str) -> BucketedTable:
+    return BucketedTable(spark, output_path, SETTLED_SCHEMA, ["id", "run_id"], "retrieved_utc")
+
+
+def settle_stream(spark: SparkSession, predictions_dir: str, posts_dir: str, output_path: str, checkpoint_path: str,
+                  fmt: str = "parquet", available_now: bool = True):
+    """Start the continuous job that checks predictions against the last known votes of their posts.
+
+    Both inputs run through one aggregation per post. Its state is the newest votes and the distinct predictions,
+    one for each run, so either side can wait for the other, however long. A micro-batch merges the posts that it
+    changed into the table that ``read_settled`` reads; a replayed one changes nothing.
+    """
+    options = {"maxFilesPerTrigger": 1, "recursiveFileLookup": "true"}
+    predictions = spark.readStream.schema(RUN_PREDICTIONS_SCHEMA).options(**options).format(fmt).load(predictions_dir)
+    posts = spark.readStream.schema(POSTS_SCHEMA).options(**options).format(fmt).load(posts_dir)
+    made = predictions.where("prediction IS NOT NULL").selectExpr("id", "struct(run_id, ups AS ups_seen, prediction) AS made")
+    votes = posts.where("ups IS NOT NULL").selectExpr("id", "struct(retrieved_utc, ups) AS votes")
+    state = made.unionByName(votes, allowMissingColumns=True).groupBy("id").agg(F.collect_set("made").alias("made"), F.max("votes").alias("votes"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        settled = batch.where("votes IS NOT NULL").select("id", "votes.*", F.inline("made"))
+        rows = settled.withColumn("error", F.col("ups") - F.col("prediction")).select(*SETTLED_SCHEMA.names).persist()
+        _settled_table(batch.sparkSession, output_path).merge(rows)
+        rows.unpersist()
+
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_settled(spark: SparkSession, output_path: str) -> DataFrame:
+    """``run_id, id, ups_seen, ups, prediction, error`` as of the last micro-batch of ``settle_stream``."""
+    return _settled_table(spark, output_path).read().drop("retrieved_utc")
+
+
 def score_stream(spark: SparkSession, model, source_dir: str, output_path: str, checkpoint_path: str,
                  fmt: str = "json", available_now: bool = True):
     """Start continuous scoring of arriving snapshots with a fitted text-baseline model.
