@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from votecast.functions.text import clean_text
 from votecast.operators.small_tables import attach_small
+from votecast.session import write_stored
 
 DEFAULT_ENCODER = "mini-encoder-v1"
 DIM = 32
@@ -123,6 +124,41 @@ def embed_texts(
     return frame.withColumn(out, encode(F.col(text_col)))
 
 
+def encode_every_text(
+    frame: DataFrame,
+    encoder_factory: Callable[[], Callable[[list[str]], np.ndarray]],
+    text_col: str = "body",
+    batch_size: int = 32,
+) -> DataFrame:
+    """``frame`` with an ``embedding`` for each row, stored; or ``EncoderUnavailable`` if the encoder fails anywhere.
+
+    An encoder fails if it cannot be created, raises an error on a text, or gives values that are not finite or
+    vectors of different lengths. Tasks pass the reason on as data, so a failing encoder is not tried again and
+    a lost executor is not taken for one.
+    """
+    @F.pandas_udf("embedding array<float>, problem string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, problem = None, None
+        for texts in batches:
+            items, vectors = texts.fillna("").tolist(), []
+            try:
+                encoder = encoder if encoder or problem else encoder_factory()
+                for i in range(0, 0 if problem else len(items), batch_size):
+                    found = np.asarray(encoder(items[i:i + batch_size]), dtype=np.float32)
+                    if not np.isfinite(found).all():
+                        raise ValueError("the encoder gave values that are not finite")
+                    vectors.extend(found)
+            except Exception as error:
+                problem = f"{type(error).__name__}: {error}"
+            yield pd.DataFrame({"embedding": [None] * len(items) if problem else vectors, "problem": [problem] * len(items)})
+
+    encoded, _ = write_stored(frame.withColumn("encoded", encode(F.col(text_col))).select(*frame.columns, "encoded.*"), "encoded")
+    shortest, longest, problem = encoded.agg(F.min(F.size("embedding")), F.max(F.size("embedding")), F.max("problem")).first()
+    if problem or shortest != longest:
+        raise EncoderUnavailable(problem or f"the encoder gave vectors of {shortest} to {longest} values")
+    return encoded.drop("problem")
+
+
 class HashingEncoder:
     """A deterministic stand-in encoder: signed feature hashing of lower-cased word tokens.
 
