@@ -141,7 +141,7 @@ def test_metrics_stream_matches_batch(spark, scratch):
     S.metrics_stream(spark, src, out, ck).awaitTermination()
     preds.limit(2).coalesce(1).write.parquet(os.path.join(src, "b"))
     S.metrics_stream(spark, src, out, ck).awaitTermination()
-    r = spark.read.parquet(out).collect()
+    r = S.read_metrics(spark, out).collect()
     assert len(r) == 1 and r[0]["test_count"] == 2
     assert r[0]["rmse"] == pytest.approx(((4 + 1) / 2) ** 0.5) and r[0]["mae"] == pytest.approx(1.5)
 

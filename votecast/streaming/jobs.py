@@ -9,7 +9,7 @@ off without losing or repeating rows:
   re-deliver an old snapshot at any time and rows must never be dropped for lateness. The state
   holds one small key per snapshot; on a cluster use the RocksDB state store for it.
 * ``metrics_stream`` keeps per-run holdout error up to date: repeats are dropped, the running
-  sums live in the aggregation state, and every micro-batch rewrites the small result table.
+  sums live in the aggregation state, and every micro-batch commits the small result as a new version.
 * ``error_quantiles_stream`` does the same for quantiles of the absolute error, with sketches as state.
 * ``settle_stream`` matches predictions with the votes that their posts end up with, whichever arrives first.
 * ``score_stream`` scores new snapshots with a saved model inside ``foreachBatch``, writing each
@@ -36,6 +36,9 @@ ERROR_QUANTILES_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("level", DoubleType()),
     StructField("test_count", LongType()), StructField("abs_error", DoubleType()),
 ])
+RUN_METRICS_SCHEMA = StructType([
+    StructField("run_id", LongType()), StructField("rmse", DoubleType()), StructField("mae", DoubleType()), StructField("test_count", LongType()),
+])
 SETTLED_SCHEMA = StructType([
     StructField("run_id", LongType()), StructField("id", StringType()), StructField("ups_seen", LongType()),
     StructField("ups", LongType()), StructField("prediction", DoubleType()), StructField("error", DoubleType()),
@@ -86,7 +89,7 @@ def prepare_stream(spark: SparkSession, source_dir: str, output_path: str, check
 
 def metrics_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
                    fmt: str = "parquet", available_now: bool = True):
-    """Start the continuous holdout-metrics job over arriving prediction files."""
+    """Start the continuous holdout-metrics job over arriving prediction files; ``read_metrics`` reads its result."""
     preds = (
         spark.readStream.schema(RUN_PREDICTIONS_SCHEMA)
         .option("maxFilesPerTrigger", 1)
@@ -101,18 +104,24 @@ def metrics_stream(spark: SparkSession, source_dir: str, output_path: str, check
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
+        table = batch.select(
             "run_id",
             F.sqrt(F.col("sse") / F.col("test_count")).alias("rmse"),
             (F.col("sae") / F.col("test_count")).alias("mae"),
             "test_count",
-        ).write.mode("overwrite").parquet(output_path)
+        )
+        VersionedTable(spark, output_path, RUN_METRICS_SCHEMA).commit(table)
 
     writer = sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def read_metrics(spark: SparkSession, output_path: str) -> DataFrame:
+    """``run_id, rmse, mae, test_count`` as of the last complete micro-batch of ``metrics_stream``."""
+    return VersionedTable(spark, output_path, RUN_METRICS_SCHEMA).read()
+
+
 def error_quantiles_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str,
                            levels: Sequence[float] = (0.5, 0.9), fmt: str = "parquet", available_now: bool = True):
     """Start the continuous job that keeps quantiles of each run's absolute error over arriving prediction files.
@@ -196,7 +205,7 @@ def score_stream(spark: SparkSession, model, source_dir: str, output_path: str,
         docs = batch.select(
             F.concat_ws("\u0001", "id", F.col("retrieved_utc").cast("string")).alias("_key"),
             "id", "retrieved_utc", clean_text("body").alias("text"),
-        )
+        ).persist()
         scored = model.score(docs.select(F.col("_key").alias("id"), "text"))
         out = docs.select("_key", "id", "retrieved_utc").join(scored.withColumnRenamed("id", "_key"), "_key")
         (
@@ -207,6 +216,7 @@ def score_stream(spark: SparkSession, model, source_dir: str, output_path: str,
             .partitionBy("batch_id")
             .parquet(output_path)
         )
+        docs.unpersist()
 
     writer = fresh.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(score_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
