@@ -337,6 +337,23 @@ def train_embedding_trees(spark: SparkSession, tables_dir: str, n_trees: int = 6
     return stored.select("id", "ups", "prediction", "prediction_log")
 
 
+def store_test_features(design: DataFrame, names: list[str], out: str) -> None:
+    """Write the test posts' features under their names, for later looks at the model."""
+    values = [F.col("features")[i].alias(name) for i, name in enumerate(names)]
+    design.filter(F.col("is_test")).select("id", *values).write.mode("overwrite").parquet(f"{out}/test_features")
+
+
+def train_mean_trees(spark: SparkSession, tables_dir: str, out: str, n_trees: int = 300, learning_rate: float = 0.05,
+                     max_depth: int = 5) -> None:
+    """Only the mean model of ``train_gbdt`` and its test posts' features, written to the same places."""
+    design, names, _ = embedding_design(spark, tables_dir, require_vectors=False)
+    train = _tree_frame(design).filter(~F.col("is_test")).select("vec", "label").checkpoint()
+    model = MD.gbt_regressor("vec", "label", n_trees, learning_rate, max_depth).fit(train)
+    model.write().overwrite().save(f"{out}/model/mean")
+    store_test_features(design, names, out)
+    design.unpersist()
+
+
 def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 300, learning_rate: float = 0.05,
                quantiles: tuple[float, ...] = (0.1, 0.5, 0.9), quantile_rounds: int = 200,
                quantile_learning_rate: float = 0.01, max_depth: int = 5, quantile_depth: int = 3,
@@ -364,6 +381,7 @@ def train_gbdt(spark: SparkSession, tables_dir: str, n_trees: int = 300, learnin
     pairs.drop("run_id").write.mode("overwrite").parquet(f"{out}/intervals")
     mean.write().overwrite().save(f"{out}/model/mean")
     bounds.save(spark, f"{out}/model/quantiles")
+    store_test_features(design, names, out)
     if meta_model is not None:
         meta_model.save(f"{out}/model/meta_stats")
     design.unpersist()
