@@ -63,6 +63,7 @@ def test_shares_equal_the_mean_over_all_orders(spark, tmp_path):
 
 def test_explained_posts_of_a_trained_model(spark, tables_dir):
     rows = explain_tree_predictions(spark, tables_dir, n_trees=4).persist()
+    assert rows.columns == ["id", "feature", "contribution", "prediction_log"]
     posts = rows.groupBy("id").agg(
         F.count("*").alias("n"), F.countDistinct("feature").alias("features"), F.countDistinct("prediction_log").alias("values"),
         F.abs(F.sum("contribution") - F.first("prediction_log")).alias("gap"),
