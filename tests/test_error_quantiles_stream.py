@@ -7,7 +7,7 @@ from bisect import bisect_left, bisect_right
 from pyspark.sql import functions as F
 
 from votecast.schemas import RUN_PREDICTIONS_SCHEMA
-from votecast.streaming.jobs import error_quantiles_stream, read_error_quantiles
+from votecast.streaming.jobs import error_quantiles_stream, metrics_stream, read_error_quantiles, read_metrics
 
 
 def predictions(spark, rows):
@@ -37,3 +37,14 @@ def test_quantiles_hold_over_restarts(spark, tmp_path):
         assert bisect_left(errors, r["abs_error"]) / 30_000 <= level + 0.01
         assert bisect_right(errors, r["abs_error"]) / 30_000 >= level - 0.01
     assert found[2, 0.5]["abs_error"] <= found[2, 0.9]["abs_error"] <= found[2, 0.99]["abs_error"]
+
+
+def test_waiting_files_are_read_together(spark, tmp_path):
+    """A micro-batch for each file would cost more than the work in it."""
+    source, out, checkpoint = (str(tmp_path / name) for name in ("in", "out", "checkpoint"))
+    predictions(spark, [(1, f"p{i}", i, 0.0) for i in range(60)]).repartition(6).write.parquet(source)
+    for start in (error_quantiles_stream, metrics_stream):
+        query = start(spark, source, f"{out}-{start.__name__}", f"{checkpoint}-{start.__name__}")
+        query.awaitTermination()
+        assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [60]
+    assert read_metrics(spark, f"{out}-metrics_stream").first()["test_count"] == 60
